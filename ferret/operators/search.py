@@ -244,12 +244,54 @@ def score_candidates(
     return joined.select(*cols)
 
 
-def top_k(df: DataFrame, k: int | None, group: str = "query_id", score: str = "score", rank: str = "rank") -> DataFrame:
+def score_candidates_multi(
+    index: Index,
+    query_terms: DataFrame,
+    models: list[tuple[float, Model]],
+    lengths: str = "exact",
+    key: str = "param",
+) -> DataFrame:
+    """Score candidates under several models at once: (key, query_id, path, record_no, score).
+
+    The matched postings are read and grouped once; each group evaluates every
+    model over the query's terms, so a parameter sweep costs one scoring pass.
+    """
+    coll = index.collection("body", lengths)
+    known, terms, _ = known_query_terms(index, query_terms)
+    matched = matched_postings(index, known, terms)
+    per_doc = matched.groupBy("query_id", *DOC_KEY).agg(
+        F.first("n_tokens").alias("n_tokens"),
+        F.first("sumsq").alias("sumsq"),
+        F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("tfs"),
+    )
+    qarr = known.groupBy("query_id").agg(
+        F.collect_list(F.struct("term", "qtf", "df", "ctf")).alias("qterms"),
+        F.sqrt(F.sum(F.col("qtf") * F.col("qtf"))).alias("qnorm"),
+    )
+    joined = per_doc.join(F.broadcast(qarr), "query_id")
+    dl = length_column(F.col("n_tokens"), lengths)
+
+    def model_score(model: Model) -> Column:
+        def contribution(t: Column) -> Column:
+            tf = F.coalesce(F.element_at(F.col("tfs"), t["term"]), F.lit(0))
+            st = _stats_for(t, tf, dl, F.col("sumsq"), F.col("qnorm"), coll)
+            return st.qtf * _term_weight(model, st)
+
+        return F.aggregate(F.transform(F.col("qterms"), contribution), F.lit(0.0), lambda acc, c: acc + c)
+
+    arr = F.array(*[F.struct(F.lit(float(v)).alias(key), model_score(m).alias("score")) for v, m in models])
+    return joined.select("query_id", *DOC_KEY, "n_tokens", F.explode(arr).alias("s")).select(
+        F.col(f"s.{key}").alias(key), "query_id", *DOC_KEY, "n_tokens", F.col("s.score").alias("score")
+    )
+
+
+def top_k(df: DataFrame, k: int | None, group="query_id", score: str = "score", rank: str = "rank") -> DataFrame:
     """Best ``k`` rows per group by score rounded to 9 places, ties to the lower (path, record_no).
 
     Rows with a null score are not ranked.  ``k = None`` ranks every row.
     """
-    w = Window.partitionBy(group).orderBy(F.desc(F.round(score, 9)), *DOC_KEY)
+    groups = [group] if isinstance(group, str) else list(group)
+    w = Window.partitionBy(*groups).orderBy(F.desc(F.round(score, 9)), *DOC_KEY)
     ranked = df.where(F.col(score).isNotNull()).withColumn(rank, F.row_number().over(w))
     return ranked if k is None else ranked.where(F.col(rank) <= k)
 
