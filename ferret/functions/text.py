@@ -133,3 +133,50 @@ def length_column(n_tokens: Column, lengths: str = "exact") -> Column:
     if lengths == "quantized":
         return F.when(n_tokens <= 0, F.lit(1.0)).otherwise(quantize_length(n_tokens).cast("double"))
     raise ValueError(f"lengths must be 'exact' or 'quantized', not {lengths!r}")
+
+
+def chunk_text(text: str | None, size: int) -> list[str]:
+    """Split text into pieces of about ``size`` characters at white space.
+
+    From the current start: with fewer than ``size`` characters left, the rest is
+    the last piece; otherwise the piece ends before the first white space at an
+    offset in [size - 1, size + 20), or after ``size`` characters when there is
+    none, and the next piece starts after that white space (or at the cut).
+    """
+    if size < 2:
+        raise ValueError("size must be at least 2")
+    if not text:
+        return []
+    out = []
+    start = 0
+    n = len(text)
+    while True:
+        if n - start < size:
+            out.append(text[start:])
+            return out
+        cut = None
+        for off in range(size - 1, size + 20):
+            if start + off >= n:
+                break
+            if text[start + off].isspace():
+                cut = start + off
+                break
+        if cut is None:
+            out.append(text[start : start + size])
+            start += size
+        else:
+            out.append(text[start:cut])
+            start = cut + 1
+        if start >= n:
+            return out
+
+
+def chunks(col: Column | str, size: int) -> Column:
+    """array<string> of :func:`chunk_text` pieces of a text column."""
+    ship_package()
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def split(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: chunk_text(t, size))
+
+    return split(F.col(col) if isinstance(col, str) else col)

@@ -54,7 +54,8 @@ def term_counts(df: DataFrame, src: str, dst: str) -> DataFrame:
     counted = F.zip_with(
         st, ends, lambda a, b: F.struct(F.element_at(s, a).alias("term"), (b - a).cast("int").alias("tf"))
     )
-    return out.withColumn(dst, counted).drop(tmp, f"_{dst}_starts")
+    empty = F.array().cast("array<struct<term:string,tf:int>>")
+    return out.withColumn(dst, F.when(n > 0, counted).otherwise(empty)).drop(tmp, f"_{dst}_starts")
 
 
 def sum_squares(counts: Column) -> Column:
