@@ -150,3 +150,10 @@ def pagerank_missing_mass_job(spark: SparkSession, tables_dir: str, rounds: int
     ranks = G.normalize_ranks(res.ranks)
     _write_ranks(ranks, f"{out_dir}/ranks")
     return res.ranks
+
+
+def stream_crawl_links(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Maintain the crawl's link graph from its archive records read as a stream."""
+    from ferret.streaming.crawl_links import stream_crawl_links as run
+
+    return run(spark, tables_dir, out_dir or new_output_dir(spark, "stream_crawl_links"))
