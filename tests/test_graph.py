@@ -88,3 +88,42 @@ def test_link_resolution():
     page = "http://example.com/a/b"
     got = [resolve_link(page, l) for l in ["../c?x=1", "b", "d#top", "mailto:x@example.com", "?q=1"]]
     assert got == ["http://example.com/c", None, "http://example.com/a/d#top", None, "http://example.com/a/b?q=1"]
+
+
+def _brute_force_redistributed(rounds):
+    """Plain-Python iteration of the redistributing rule on the fixture graph."""
+    out = {}
+    for line in FIXTURE:
+        src, *dst = line.split("\t")
+        out.setdefault(src, []).extend(dst)
+    nodes = sorted(set(out) | {d for ds in out.values() for d in ds})
+    n = len(nodes)
+    r = {v: 1.0 / n for v in nodes}
+    for _ in range(rounds):
+        lost = sum(r[v] for v in nodes if not out.get(v))
+        nxt = {v: 0.0 for v in nodes}
+        for s, ds in out.items():
+            for d in ds:
+                nxt[d] += r[s] / len(ds)
+        r = {v: 0.15 / n + 0.85 * (nxt[v] + lost / n) for v in nodes}
+    return r
+
+
+@pytest.mark.parametrize("rounds", [1, 4, 13])
+def test_redistributed_matches_brute_force(graph, tmp_path, rounds):
+    res = G.pagerank(graph, str(tmp_path / "s"), rounds, None, redistribute=True, block=5)
+    got = {r["node"]: r["score"] for r in res.ranks.collect()}
+    want = _brute_force_redistributed(rounds)
+    assert got == pytest.approx(want, abs=1e-15)
+    assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
+    assert [h["round"] for h in res.history] == list(range(1, rounds + 1))
+    assert res.history[-1]["total"] == pytest.approx(1.0, abs=1e-12)
+
+
+def test_redistributed_resume(graph, tmp_path):
+    state = str(tmp_path / "r")
+    G.pagerank(graph, state, 7, None, redistribute=True, block=5)
+    resumed = G.pagerank(graph, state, 13, None, redistribute=True, block=5)
+    want = _brute_force_redistributed(13)
+    got = {r["node"]: r["score"] for r in resumed.ranks.collect()}
+    assert got == pytest.approx(want, abs=1e-15)
