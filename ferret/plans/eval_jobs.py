@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferret.context import local_copy, new_output_dir
+from ferret.context import local_copy, new_output_dir, persist_table
 from ferret.operators import evaluate as E
 from ferret.plans.common import load
 from ferret.sources.judgments import read_qrels, read_run
@@ -120,6 +120,7 @@ def write_report(df: DataFrame, path: str, decimals: int = 3) -> None:
     """Write a metric table as CSV with values at a fixed number of decimals."""
     out = df.withColumn("value", F.format_number(F.col("value"), decimals).alias("value")) if decimals is not None else df
     out = out.withColumn("value", F.regexp_replace("value", ",", ""))
+    # The metric tables are small (runs x topics x metrics); one file keeps the report readable.
     out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
@@ -127,8 +128,8 @@ def summarize_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Macro-averaged metrics per run over topics with relevant documents; writes the report."""
     g = _grid(spark, tables_dir).where(F.col("r") > 0)
     rows = E.metric_rows(g, ["tag", "query_id"])
-    summary = summarize(rows, ["tag"])
     out_dir = out_dir or new_output_dir(spark, "summarize_metrics")
+    summary = persist_table(summarize(rows, ["tag"]), f"{out_dir}/summary_table")
     write_report(summary.orderBy("tag", "metric", "k"), f"{out_dir}/summary")
     return summary
 
@@ -140,6 +141,6 @@ def evaluate_submitted_runs(spark: SparkSession, tables_dir: str, out_dir: str |
     rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
     g = _grid(spark, tables_dir).where(F.col("r") > 0)
     rows = E.metric_rows(g, ["tag", "query_id"], precision=E.SUBMITTED_PRECISION, ndcg=E.SUBMITTED_NDCG, kcall=[])
-    result = E.with_means(rows, ["tag"])
+    result = persist_table(E.with_means(rows, ["tag"]), f"{out_dir}/metrics_table")
     write_report(result.orderBy("tag", "query_id", "metric", "k"), f"{out_dir}/metrics")
     return result

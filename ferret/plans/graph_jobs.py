@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferret.context import new_output_dir, write_text_file
+from ferret.context import new_output_dir, persist_table, write_text_file
 from ferret.operators import graph as G
 from ferret.plans.common import load
 from ferret.sources.adjacency import Graph, read_adjacency
@@ -134,7 +134,7 @@ def pagerank_job(spark: SparkSession, tables_dir: str, tolerance: float = G.TOLE
     out_dir = out_dir or new_output_dir(spark, "pagerank_job")
     state_dir = state_dir or f"{out_dir}/state"
     res = G.pagerank(_graph(spark, tables_dir), state_dir, max_rounds, tolerance)
-    ranks = G.normalize_ranks(res.ranks)
+    ranks = persist_table(G.normalize_ranks(res.ranks), f"{out_dir}/ranked")
     _write_ranks(ranks, f"{out_dir}/ranks")
     last = res.history[-1]["max_delta"] if res.history else 0.0
     write_text_file(spark, f"{out_dir}/log.txt", f"rounds {res.rounds}\nmax_delta {last!r}\n")
@@ -147,9 +147,9 @@ def pagerank_missing_mass_job(spark: SparkSession, tables_dir: str, rounds: int
     out_dir = out_dir or new_output_dir(spark, "pagerank_missing_mass_job")
     state_dir = state_dir or f"{out_dir}/state"
     res = G.pagerank(_graph(spark, tables_dir), state_dir, rounds, None, redistribute=True)
-    ranks = G.normalize_ranks(res.ranks)
-    _write_ranks(ranks, f"{out_dir}/ranks")
-    return res.ranks
+    ranks = persist_table(res.ranks, f"{out_dir}/scores")
+    _write_ranks(G.normalize_ranks(ranks), f"{out_dir}/ranks")
+    return ranks
 
 
 def stream_crawl_links(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
