@@ -3,9 +3,9 @@
 A user's mean is over all of the user's ratings, and similarities are cosines of
 mean-centred ratings over co-rated items, so they are computed here from sums
 rather than with library correlation functions.  Pairs come from a self-join on
-the shared key; a hot item or a heavy user makes one join key large, which
-adaptive execution splits across tasks, and the per-pair sums are partially
-aggregated before their shuffle.  Neighbours are chosen per (user, item) with a
+the shared key; a hot item or a heavy user makes one join key large, so those
+joins split hot keys over several tasks (``salted_join``), and the per-pair
+sums are partially aggregated before their shuffle.  Neighbours are chosen per (user, item) with a
 ranking window limited to the neighbourhood size.
 """
 
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferret.operators.skew import salted_join
+
 NEIGHBOURS = 20
 USER_MIN_SIM = 0.1
 ITEM_MIN_SIM = 0.0
@@ -84,7 +86,7 @@ def user_similarity(ratings: DataFrame, targets: DataFrame | None = None) -> Dat
     left = c if targets is None else c.join(targets.select("user_id").distinct(), "user_id", "left_semi")
     a = left.select(F.col("user_id").alias("user_a"), "item_id", F.col("c").alias("ca"))
     b = c.select(F.col("user_id").alias("user_b"), "item_id", F.col("c").alias("cb"))
-    pairs = a.join(b, "item_id").where(F.col("user_a") != F.col("user_b"))
+    pairs = salted_join(a, b, "item_id", ["user_a"]).where(F.col("user_a") != F.col("user_b"))
     sums = pairs.groupBy("user_a", "user_b").agg(
         F.sum(F.col("ca") * F.col("cb")).alias("num"),
         F.sum(F.col("ca") * F.col("ca")).alias("na"),
@@ -99,7 +101,7 @@ def item_similarity(ratings: DataFrame, targets: DataFrame | None = None) -> Dat
     left = c if targets is None else c.join(targets.select("item_id").distinct(), "item_id", "left_semi")
     a = left.select("user_id", F.col("item_id").alias("item_a"), F.col("c").alias("ca"))
     b = c.select("user_id", F.col("item_id").alias("item_b"), F.col("c").alias("cb"))
-    pairs = a.join(b, "user_id").where(F.col("item_a") != F.col("item_b"))
+    pairs = salted_join(a, b, "user_id", ["item_a"]).where(F.col("item_a") != F.col("item_b"))
     sums = pairs.groupBy("item_a", "item_b").agg(
         F.sum(F.col("ca") * F.col("cb")).alias("num"),
         F.sum(F.col("ca") * F.col("ca")).alias("na"),
@@ -127,7 +129,7 @@ def predict_user_knn(ratings: DataFrame, requests: DataFrame, k: int = NEIGHBOUR
     sims = user_similarity(ratings, req.select("user_id")).where(F.col("sim") >= min_sim)
     raters = centred(ratings).select(F.col("user_id").alias("user_b"), "item_id", F.col("c").alias("cv"))
     cand = (
-        req.join(raters, "item_id")
+        salted_join(req, raters, "item_id", ["user_id"])
         .where(F.col("user_b") != F.col("user_id"))
         .join(sims.withColumnRenamed("user_a", "user_id"), ["user_id", "user_b"])
     )
@@ -159,7 +161,7 @@ def predict_item_knn(ratings: DataFrame, requests: DataFrame, k: int = NEIGHBOUR
     sims = item_similarity(ratings, req.select("item_id")).where(F.col("sim") >= min_sim)
     rated = ratings.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("r"))
     cand = (
-        req.join(rated, "user_id")
+        salted_join(req, rated, "user_id", ["item_id"])
         .where(F.col("item_b") != F.col("item_id"))
         .join(sims.withColumnRenamed("item_a", "item_id"), ["item_id", "item_b"])
     )
