@@ -169,13 +169,18 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
+def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> list:
+    """The rows of a table that is small by design; fails beyond ``limit`` rows."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit} rows")
+    return rows
+
+
 def local_copy(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """A small table rebuilt from its collected rows (fails beyond ``limit`` rows).
 
     For inputs bounded by design, such as topics and their terms, this evaluates
     the input once and gives later stages a plan with no recomputation.
     """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} rows")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.sparkSession.createDataFrame(bounded_rows(df, limit), df.schema)

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferret.context import bounded_rows
+
 PRECISION_CUTOFFS = list(range(1, 21)) + [1000]
 NDCG_CUTOFFS = [1, 5, 10, 15, 20, 35, 50, 70, 100, 200, 250, 400, 500, 600, 700, 1000]
 KCALL_KS = list(range(1, 11))
@@ -71,13 +73,15 @@ def summarize_hits(judged: DataFrame, group: list[str]) -> DataFrame:
 def evaluation_grid(summary: DataFrame, topics: DataFrame, r: DataFrame, run_keys: list[str]) -> DataFrame:
     """Every (run, topic) pair with its summary (0 hits where the run lacks the topic) and R.
 
-    The grid is the product of the runs and the topics, two small dimension
-    tables; the summaries join onto it.
+    The topic set is bounded by design (a topic file), so its ids are brought to
+    the driver once, with a size check, and every run row is expanded over them;
+    the summaries join onto that grid.
     """
     base = topics.select("query_id").distinct()
     if run_keys:
+        ids = sorted(r[0] for r in bounded_rows(base))
         runs = summary.select(*run_keys).distinct()
-        base = F.broadcast(runs).crossJoin(base)
+        base = runs.withColumn("query_id", F.explode(F.array(*[F.lit(q) for q in ids]).cast("array<string>")))
     g = base.join(summary, [*run_keys, "query_id"], "left").join(F.broadcast(r), "query_id", "left")
     return g.select(
         *run_keys,

@@ -19,7 +19,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferret.context import BROADCAST_ROW_LIMIT
+from ferret.context import BROADCAST_ROW_LIMIT, bounded_rows
 from ferret.functions.text import Analyzer, length_column
 from ferret.operators.index import DOC_KEY, Index
 
@@ -159,7 +159,7 @@ def known_query_terms(index: Index, query_terms: DataFrame, fld: str = "body") -
     filter and the known terms become a small local table for broadcast joins.
     """
     spark = query_terms.sparkSession
-    rows = query_terms.select("query_id", "term", "qtf").collect()
+    rows = bounded_rows(query_terms.select("query_id", "term", "qtf"))
     terms = sorted({r["term"] for r in rows})
     lex = index.field_lexicon(fld).where(F.col("term").isin(terms)) if terms else index.field_lexicon(fld).limit(0)
     lex_rows = {r["term"]: (r["df"], r["ctf"]) for r in lex.select("term", "df", "ctf").collect()}
