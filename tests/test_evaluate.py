@@ -65,3 +65,15 @@ def test_normalize_submitted(spark):
     )
     got = [(r["rank"], r["doc_name"]) for r in E.normalize_submitted(run).orderBy("rank").collect()]
     assert got == [(1, "A"), (2, "B"), (3, "C")]
+
+
+def test_grid_gives_every_run_every_topic(spark):
+    run = spark.createDataFrame([("A", "q1", 1, "D1"), ("B", "q2", 1, "D2")],
+                                "tag string, query_id string, rank int, doc_name string")
+    q = spark.createDataFrame([("q1", "D1", True), ("q2", "D2", True)], "query_id string, doc_name string, relevant boolean")
+    topics = spark.createDataFrame([("q1",), ("q2",), ("q3",)], "query_id string")
+    summary = E.summarize_hits(E.judge(run, q), ["tag", "query_id"])
+    g = E.evaluation_grid(summary, topics, E.relevant_counts(q), ["tag"])
+    got = {(r["tag"], r["query_id"]): (r["n_hits"], r["r"]) for r in g.collect()}
+    assert got == {("A", "q1"): (1, 1), ("A", "q2"): (0, 1), ("A", "q3"): (0, 0),
+                   ("B", "q1"): (0, 1), ("B", "q2"): (1, 1), ("B", "q3"): (0, 0)}
