@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferret.operators.skew import salted_join
+from ferret.operators.ordering import global_positions
+from ferret.operators.skew import hot_keys, salted_join
 
 NEIGHBOURS = 20
 USER_MIN_SIM = 0.1
@@ -181,19 +182,73 @@ def predict_item_knn(ratings: DataFrame, requests: DataFrame, k: int = NEIGHBOUR
 
 
 def recommend(ratings: DataFrame, users: DataFrame, n: int | None = None, method: str = "user") -> DataFrame:
-    """(user_id, position, item_id, prediction): every unrated item of each target user, best first.
+    """(user_id, position, item_id, prediction): the unrated items of each target user, best first.
 
-    Candidates are the items with any rating that the user has not rated; the
-    grid of target users and items is the output itself.  Users without
+    Candidates are the items with any rating that the user has not rated,
+    scored by the user- or item-based predictor (the user's mean when no
+    neighbour applies), ordered by prediction rounded to 9 decimals and then
+    item id.  With ``n`` the first n per user are kept; without it the list of
+    every target user and unrated item is itself the output.  Users without
     ratings get no rows.
     """
     targets = users.select("user_id").distinct().join(ratings.select("user_id").distinct(), "user_id", "left_semi")
-    items = ratings.select("item_id").distinct()
-    cand = targets.crossJoin(items).join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    predict = predict_user_knn if method == "user" else predict_item_knn
-    scored = predict(ratings, cand)
+    if n is None:
+        items = ratings.select("item_id").distinct()
+        cand = targets.crossJoin(items).join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+        predict = predict_user_knn if method == "user" else predict_item_knn
+        scored = predict(ratings, cand).select("user_id", "item_id", "prediction")
+    else:
+        scored = _top_candidates(ratings, targets, int(n), method)
     w = Window.partitionBy("user_id").orderBy(F.desc(F.round("prediction", 9)), "item_id")
     ranked = scored.withColumn("position", F.row_number().over(w).cast("int"))
     if n is not None:
         ranked = ranked.where(F.col("position") <= n)
     return ranked.select("user_id", "position", "item_id", "prediction")
+
+
+def _reachable(ratings: DataFrame, targets: DataFrame, method: str) -> DataFrame:
+    """(user_id, item_id) unrated items of target users that have at least one neighbour."""
+    rated = ratings.select("user_id", "item_id")
+    if method == "user":
+        sims = user_similarity(ratings, targets).where(F.col("sim") >= USER_MIN_SIM)
+        pairs = sims.select(F.col("user_a").alias("user_id"), "user_b")
+        theirs = ratings.select(F.col("user_id").alias("user_b"), "item_id")
+        reach = salted_join(pairs, theirs, "user_b", ["user_id"]).select("user_id", "item_id")
+    else:
+        sims = item_similarity(ratings).where(F.col("sim") >= ITEM_MIN_SIM)
+        own = rated.join(targets, "user_id", "left_semi").select("user_id", F.col("item_id").alias("item_a"))
+        reach = salted_join(own, sims.select("item_a", "item_b"), "item_a", ["user_id"]).select(
+            "user_id", F.col("item_b").alias("item_id")
+        )
+    return reach.distinct().join(rated, ["user_id", "item_id"], "left_anti")
+
+
+def _top_candidates(ratings: DataFrame, targets: DataFrame, n: int, method: str) -> DataFrame:
+    """(user_id, item_id, prediction) holding every target user's first n recommendations.
+
+    Items reachable through a neighbour are predicted; every other unrated item
+    scores the user's mean, so among those only the n smallest item ids can be
+    kept.  They are found without pairing users with all items: the items are
+    numbered in id order, and a user with e excluded items (rated or reachable)
+    needs only positions 1 .. n + e.  Low positions are wanted by every user, so
+    that join splits them over several tasks.
+    """
+    rated = ratings.select("user_id", "item_id").join(targets, "user_id", "left_semi")
+    reach = _reachable(ratings, targets, method)
+    predict = predict_user_knn if method == "user" else predict_item_knn
+    scored = predict(ratings, reach).select("user_id", "item_id", "prediction")
+    excluded = rated.unionByName(reach)
+    items = global_positions(ratings.select("item_id").distinct(), [F.col("item_id").asc()], "pos")
+    bound = targets.join(excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("e")), "user_id", "left")
+    wanted = bound.select(
+        "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n) + F.coalesce("e", F.lit(0)))).alias("pos")
+    )
+    firsts = salted_join(wanted, items, "pos", ["user_id"], hot=hot_keys(wanted, "pos"))
+    rest = firsts.select("user_id", "item_id").join(excluded, ["user_id", "item_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy("item_id")
+    fallback = (
+        rest.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= n)
+        .join(user_means(ratings), "user_id")
+        .select("user_id", "item_id", F.col("mu").alias("prediction"))
+    )
+    return scored.unionByName(fallback)

@@ -77,3 +77,30 @@ def test_rating_changes_order_free(spark, ratings):
     assert rejected.count() == 2
     again, _ = RC.apply_changes(ratings, spark.createDataFrame(list(reversed(feed)) * 2, schema))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def _cut_grid(ratings, users, n, method):
+    full = R.recommend(ratings, users, None, method).where(f"position <= {n}")
+    return sorted((r["user_id"], r["position"], r["item_id"], round(r["prediction"], 9)) for r in full.collect())
+
+
+@pytest.mark.parametrize("method", ["user", "item"])
+@pytest.mark.parametrize("n", [1, 2, 10])
+def test_top_n_equals_cut_grid_on_fixture(ratings, spark, method, n):
+    users = spark.createDataFrame([(1,), (3,), (5,), (9,)], "user_id long")
+    got = R.recommend(ratings, users, n, method).collect()
+    assert sorted((r["user_id"], r["position"], r["item_id"], round(r["prediction"], 9)) for r in got) == _cut_grid(
+        ratings, users, n, method
+    )
+
+
+@pytest.mark.parametrize("method", ["user", "item"])
+def test_top_n_equals_cut_grid_on_tables(spark, data_dir, method):
+    from ferret.plans.recommend_jobs import current_ratings
+
+    ratings = current_ratings(spark, f"{data_dir}/sf0.001").persist()
+    users = ratings.select("user_id").distinct()
+    got = R.recommend(ratings, users, 7, method).collect()
+    assert sorted((r["user_id"], r["position"], r["item_id"], round(r["prediction"], 9)) for r in got) == _cut_grid(
+        ratings, users, 7, method
+    )
