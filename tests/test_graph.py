@@ -127,3 +127,20 @@ def test_redistributed_resume(graph, tmp_path):
     want = _brute_force_redistributed(13)
     got = {r["node"]: r["score"] for r in resumed.ranks.collect()}
     assert got == pytest.approx(want, abs=1e-15)
+
+
+def test_redistributed_single_round_blocks(graph, tmp_path):
+    res = G.pagerank(graph, str(tmp_path / "s"), 3, None, redistribute=True, block=1)
+    got = {r["node"]: r["score"] for r in res.ranks.collect()}
+    assert got == pytest.approx(_brute_force_redistributed(3), abs=1e-15)
+
+
+def test_tolerance_stop_inside_a_block(graph, tmp_path):
+    res = G.pagerank(graph, str(tmp_path / "t"), 75, 1e-4, block=10)
+    stop = res.rounds
+    assert stop % 10 != 0 and res.history[-1]["max_delta"] <= 1e-4
+    assert all(h["max_delta"] > 1e-4 for h in res.history[:-1])
+    fixed = G.pagerank(graph, str(tmp_path / "f"), stop, None, block=10)
+    a = {r["node"]: r["score"] for r in res.ranks.collect()}
+    b = {r["node"]: r["score"] for r in fixed.ranks.collect()}
+    assert a == pytest.approx(b, abs=1e-15)
