@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ferret.llm import exact_dedup, mixing, near_dedup
+from ferret.llm import byte_pairs, exact_dedup, mixing, near_dedup, secrets, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +29,34 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share most of their four-word shingles."""
     return near_dedup.near_duplicates(table(spark, tables_dir, "documents"), width=4)
+
+
+def embedding_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group embeddings whose cosine is at least 0.95."""
+    return vectors.linked_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Encode all documents with a byte-level BPE vocabulary, decode them and digest both."""
+    tokens = byte_pairs.tokenize(table(spark, tables_dir, "documents").select("doc_id", "text"), ranks_path or default_ranks())
+    return tokens.select(
+        "row.doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def default_ranks() -> str:
+    """The multilingual vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find credentials in all documents; counts and digest cover the base rules, spans all rules."""
+    found = secrets.find_spans(table(spark, tables_dir, "documents"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in base],
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+    )
