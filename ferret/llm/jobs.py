@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferret.llm import byte_pairs, exact_dedup, mixing, near_dedup, secrets, vectors
+from ferret.llm import byte_pairs, exact_dedup, labelled, mixing, near_dedup, quality, secrets, toxicity, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,24 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in base],
         F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents for toxicity with a model learned from the labelled ones outside the held-out fifth."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.learn(docs, table(spark, tables_dir, "labels")).score(docs)
+    return scored.select(
+        "row.doc_id", labelled.held_out(F.col("row.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade all documents: 0 low quality, 1 good but toxic, 2 good; kept if at least 1 is the likelier.
+
+    The grades to learn from join both labels, the graver fault lowest.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    ratings = table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
+    graded = quality.learn(docs, ratings).grade(docs)
+    return graded.select(
+        "row.doc_id", labelled.held_out(F.col("row.doc_id")).alias("held_out"), "expected_grade",
+        F.col("tails")[0].alias("good_chance"), (F.col("tails")[0] >= 0.5).alias("kept"))
