@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferret.llm import byte_pairs, exact_dedup, labelled, mixing, near_dedup, quality, secrets, toxicity, vectors
+from ferret.context import new_output_dir
+from ferret.llm import archives, byte_pairs, exact_dedup, labelled, mixing, near_dedup, page_text, quality, secrets, toxicity, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -81,3 +82,16 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graded.select(
         "row.doc_id", labelled.held_out(F.col("row.doc_id")).alias("held_out"), "expected_grade",
         F.col("tails")[0].alias("good_chance"), (F.col("tails")[0] >= 0.5).alias("kept"))
+
+
+def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = table(spark, tables_dir, "pages")
+    return page_text.extract_text(pages, page_text.learn_nodes(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back and list the records."""
+    folder = new_output_dir(spark, "archives")
+    files = archives.write_archives(table(spark, tables_dir, "pages"), folder)
+    return archives.read_archives(files, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
