@@ -36,6 +36,7 @@ from ferret.llm.shingles import mix64, shingle_sets
 
 SKETCH = 64
 DEVIATIONS = 5.4
+CENTRES = 2  # list centres that a document is compared with in the first pass
 
 
 def least_overlap(size: Column, similarity: float) -> Column:
@@ -140,7 +141,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     lists = active.select("id", "own", F.explode("listed").alias("value"))
     centres = lists.groupBy("value").agg(F.min(F.struct("own", "id"))["id"].alias("centre"))
-    spokes = lists.join(centres, "value").where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    # Each document is first compared with the centres it shares most lists with, whatever the size of the lists.
+    met = lists.join(centres, "value").where("id <> centre").groupBy("id", "centre").count()
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("count", "centre")), asc=False), 1, CENTRES)
+    spokes = met.groupBy("id").agg(nearest.alias("near")).select("id", F.explode("near.centre").alias("centre")).select(
+        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     first, second = active.select("id", "n", "sketch", "least").alias("x"), active.select("id", "n", "sketch", "least").alias("y")
     likely = spokes.join(first, F.col("a") == F.col("x.id")).join(second, (F.col("b") == F.col("y.id")) & may_match("x", "y", similarity))
     links = keep(confirm(likely.select("a", "b"), sets, percent), "centre_links")
