@@ -10,9 +10,9 @@ their union, so pairs that matter share many retained values:
    listed, and values that a single class holds use up places without a list.  A
    passage that many documents quote is frequent and falls out of the lists of all
    documents that consist of more than it.
-3. The overlap of two sketches estimates their similarity and drops pairs far below
-   the threshold; t leaves 5.4 standard deviations, so about one true link in ten
-   million is missed by the lists and the estimate together.
+3. For pairs that meet in a list, the overlap of wider sketches estimates the similarity
+   and drops pairs below the threshold.  Lists and estimate leave 5.4 standard deviations,
+   so about one true link in ten million is missed.
 4. The shingle sets themselves decide each remaining pair.
 
 Large groups of near copies do not expand into pairs.  First every list is compared
@@ -34,7 +34,8 @@ from ferret.context import new_output_dir, persist_table, ship_package
 from ferret.llm.components import connected_components
 from ferret.llm.shingles import mix64, shingle_sets
 
-SKETCH = 64
+SKETCH = 64  # retained values that are listed
+WIDE_SKETCH = 256  # retained values that estimate a similarity; smaller sets are compared whole
 DEVIATIONS = 5.4
 CENTRES = 2  # list centres that a document is compared with in the first pass
 
@@ -103,11 +104,13 @@ def listed_values(classes: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def may_match(a: str, b: str, similarity: float) -> Column:
-    """Whether two sketches and set sizes allow the similarity."""
+def may_match(a: str, b: str, percent: int) -> Column:
+    """Whether two set sizes and wide sketches allow the similarity; sets that fit their sketch decide exactly."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     shared = F.size(F.array_intersect(f"{a}.sketch", f"{b}.sketch"))
-    return (F.least(n_a, n_b) >= similarity * F.greatest(n_a, n_b) - 1e-6) & (shared >= F.least(f"{a}.least", f"{b}.least"))
+    whole = F.greatest(n_a, n_b) <= WIDE_SKETCH
+    enough = F.when(whole, 100 * shared >= percent * (n_a + n_b - shared)).otherwise(shared >= F.least(f"{a}.least", f"{b}.least"))
+    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & enough
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,6 +142,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     active = keep(listed_values(keep(classes, "class_sketches"), similarity), "active_classes")
     sets = keep(full_sets(texts.join(active.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "shingle_sets")
 
+    wide = F.slice("shingles", 1, WIDE_SKETCH)
+    active = keep(
+        active.drop("sketch", "least").join(sets.select(F.col("doc_id").alias("id"), wide.alias("sketch")), "id")
+        .withColumn("least", least_overlap(F.size("sketch"), similarity)), "wide_sketches")
+
     lists = active.select("id", "own", F.explode("listed").alias("value"))
     centres = lists.groupBy("value").agg(F.min(F.struct("own", "id"))["id"].alias("centre"))
     # Each document is first compared with the centres it shares most lists with, whatever the size of the lists.
@@ -147,7 +155,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     spokes = met.groupBy("id").agg(nearest.alias("near")).select("id", F.explode("near.centre").alias("centre")).select(
         F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     first, second = active.select("id", "n", "sketch", "least").alias("x"), active.select("id", "n", "sketch", "least").alias("y")
-    likely = spokes.join(first, F.col("a") == F.col("x.id")).join(second, (F.col("b") == F.col("y.id")) & may_match("x", "y", similarity))
+    likely = spokes.join(first, F.col("a") == F.col("x.id")).join(second, (F.col("b") == F.col("y.id")) & may_match("x", "y", percent))
     links = keep(confirm(likely.select("a", "b"), sets, percent), "centre_links")
     grouped = connected_components(links)
 
@@ -156,10 +164,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     mains = members.join(centres.join(placed.select(F.col("id").alias("centre"), F.col("group").alias("main")), "centre"), "value")
     split = mains.groupBy("value", "main").agg(F.count_if(F.col("group") != F.col("main")).alias("outside")).where("outside > 0").drop("outside")
     open_lists = keep(
-        placed.select("id", "group", "n", "sketch", "least", F.explode("listed").alias("value")).join(split, "value"), "open_lists")
+        placed.select("id", "group", "n", "sketch", "least", "listed", F.explode("listed").alias("value")).join(split, "value"), "open_lists")
     x, y = open_lists.where("group <> main").alias("x"), open_lists.alias("y")
     inside_or_later = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
-    rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.group") != F.col("y.group")) & inside_or_later & may_match("x", "y", similarity))
+    # Values are listed in one order, so a pair can be left to the first open list that it shares.
+    first_met = F.col("x.value") == F.array_intersect("x.listed", "y.listed")[0]
+    rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.group") != F.col("y.group")) & inside_or_later & first_met & may_match("x", "y", percent))
     pairs = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     all_links = links.union(confirm(pairs, sets, percent))
     # A class whose head shares its key with a row of another class stays one document.
