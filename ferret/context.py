@@ -48,11 +48,6 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """File-system path of a ``file:`` URI (or the path itself)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -61,6 +56,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, through the Hadoop file system of the session."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     if not path_exists(spark, path):
@@ -108,16 +109,6 @@ def persist_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``limit`` rows, else leave it to a shuffle join.
-
-    Counting is meant for inputs whose size is bounded by design (topics and their
-    terms, cut result lists, parameter grids); it costs one small job.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def jtrim(col: Column | str) -> Column:
     """Trim every control and space character (code points up to U+0020) from both ends."""
     c = F.col(col) if isinstance(col, str) else col

@@ -16,9 +16,11 @@ from ferret.context import ship_package
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Tags that separate words: a space is inserted where one opens or closes.
+# Block-level, list and table elements of HTML: a space is inserted where one opens or closes.
 BLOCK_TAGS = frozenset(
-    "hr br p div td li q blockquote dt h1 h2 h3 h4 h5 h6".split()
+    "address article aside blockquote br caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol option p pre search section summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
 
 _ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""

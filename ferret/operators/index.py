@@ -107,7 +107,8 @@ class Index:
         if not documents_written:
             self.documents.write.mode("overwrite").parquet(f"{location}/documents")
         (
-            self.postings.repartitionByRange("term")
+            # Ranges over the whole key split the postings of a frequent term over several tasks.
+            self.postings.repartitionByRange("field", "term", *DOC_KEY)
             .sortWithinPartitions("field", "term", *DOC_KEY)
             .write.mode("overwrite")
             .parquet(f"{location}/postings")

@@ -285,14 +285,24 @@ def score_candidates_multi(
     )
 
 
+# Depth up to which Spark cuts a ranking within each task before the shuffle, and the parts that deeper ones are cut in.
+TASK_LIMITED_DEPTH = 1000
+GROUP_PARTS = 64
+
+
 def top_k(df: DataFrame, k: int | None, group="query_id", score: str = "score", rank: str = "rank") -> DataFrame:
     """Best ``k`` rows per group by score rounded to 9 places, ties to the lower (path, record_no).
 
     Rows with a null score are not ranked.  ``k = None`` ranks every row.
     """
     groups = [group] if isinstance(group, str) else list(group)
-    w = Window.partitionBy(*groups).orderBy(F.desc(F.round(score, 9)), *DOC_KEY)
-    ranked = df.where(F.col(score).isNotNull()).withColumn(rank, F.row_number().over(w))
+    order = [F.desc(F.round(score, 9)), *DOC_KEY]
+    df = df.where(F.col(score).isNotNull())
+    if k is not None and k > TASK_LIMITED_DEPTH:
+        # A first cut within parts of a group, so that no task ranks all of its rows.
+        part = Window.partitionBy(*groups, F.pmod(F.xxhash64(*DOC_KEY), F.lit(GROUP_PARTS))).orderBy(*order)
+        df = df.withColumn(rank, F.row_number().over(part)).where(F.col(rank) <= k).drop(rank)
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return ranked if k is None else ranked.where(F.col(rank) <= k)
 
 

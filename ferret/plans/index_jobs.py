@@ -208,7 +208,7 @@ def summarize_pages(spark: SparkSession, tables_dir: str, length: int = 200) ->
     head = F.trim(F.substring(rest, 1, length))
     summary = (
         F.when(title_len == 0, F.trim(F.substring("body", 1, length)))
-        .when((head == "") | head.startswith(F.col("title")), F.col("title"))
+        .when((head == "") | rest.startswith(F.col("title")), F.col("title"))
         .otherwise(head)
     )
     return t.select("record_id", summary.alias("summary"))

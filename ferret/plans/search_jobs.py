@@ -100,14 +100,11 @@ def mean_variance_hits(index, terms, k=2000, a=0.0, order_by="score", lengths="e
         _, _, M, V = S.beta_moments(s)
         return F.struct(S._finite(M - a * F.sqrt(V)).alias("w"), S._finite(M).alias("M"), S._finite(V).alias("V"))
 
-    # score, mean and variance are three sums over the same matched terms.
-    parts = {}
-    for name, pick in (("score", "w"), ("mean", "M"), ("variance", "V")):
-        model = S.Model(name, lambda s, pick=pick: weight(s)[pick], zero_when_absent=False)
-        parts[name] = S.score_candidates(index, terms, model, lengths).withColumnRenamed("score", name)
-    scored = parts["score"].join(parts["mean"].select("query_id", *DOC_KEY, "mean"), ["query_id", *DOC_KEY]).join(
-        parts["variance"].select("query_id", *DOC_KEY, "variance"), ["query_id", *DOC_KEY]
-    )
+    # Score, mean and variance are three sums over the same matched terms, built in one pass.
+    names = ("score", "mean", "variance")
+    models = [(n, S.Model(names[n], lambda s, pick=pick: weight(s)[pick], zero_when_absent=False)) for n, pick in enumerate(("w", "M", "V"))]
+    sums = S.score_candidates_multi(index, terms, models, lengths, key="part")
+    scored = sums.groupBy("query_id", *DOC_KEY).agg(*[F.max(F.when(F.col("part") == n, F.col("score"))).alias(name) for n, name in enumerate(names)])
     if order_by == "score":
         key = F.col("score")
     elif order_by == "mean_risk":

@@ -34,7 +34,8 @@ def read_trec_docs(corpus_files: DataFrame) -> Parsed:
     """
     parts = corpus_files.select(
         "path",
-        F.posexplode(F.split(F.col("content"), _DOC_START, -1)).alias("record_no", "text"),
+        # The line end that closes the file starts no line of the last record.
+        F.posexplode(F.split(F.regexp_replace("content", r"\r?\n\z", ""), _DOC_START, -1)).alias("record_no", "text"),
     ).where(F.col("record_no") > 0)
     body = F.regexp_replace(F.col("text"), _DOC_END, "")
     rec = parts.select(
@@ -45,11 +46,7 @@ def read_trec_docs(corpus_files: DataFrame) -> Parsed:
         "path",
         "record_no",
         F.when(F.col("body").rlike(r"(?is)<docno>.*?</docno>"), F.upper(jtrim(F.regexp_extract("body", _DOCNO, 1)))).alias("doc_name"),
-        F.regexp_replace(
-            F.regexp_replace(F.regexp_extract("body", _AFTER_DOCNO, 1), r"\r(?=\n)|\r\z", ""),
-            r"\n\z",
-            "",
-        ).alias("markup"),
+        F.regexp_replace(F.regexp_extract("body", _AFTER_DOCNO, 1), r"\r(?=\n)|\r\z", "").alias("markup"),
     )
     rows = rec.where(F.col("doc_name").isNotNull())
     rejected = rec.where(F.col("doc_name").isNull()).select(
@@ -72,7 +69,8 @@ def read_topics(topic_files: DataFrame) -> DataFrame:
     num_line = F.regexp_extract("b", r"(?i)<num>([^\n]*)", 1)
     qid = jtrim(F.when(num_line.contains(":"), F.regexp_extract(num_line, r"^[^:]*:(.*)$", 1)).otherwise(num_line))
     title = jtrim(F.regexp_extract("b", r"(?i)<title>([^\n]*)", 1))
-    desc_text = F.regexp_extract("b", r"(?is)<desc>[^\n]*(?:\n(.*?))?(?=\n[^\n]*<narr>|\z)", 1)
+    before_narrative = F.regexp_replace("b", r"(?is)\n[^\n]*<narr>.*\z", "")
+    desc_text = F.regexp_extract(before_narrative, r"(?is)<desc>[^\n]*\n(.*)\z", 1)
     desc = F.array_join(
         F.filter(F.transform(F.split(desc_text, "\n"), lambda s: jtrim(s)), lambda s: s != ""),
         " ",

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ferret.context import is_folder
+
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table found in ``source_dir`` (``<table>.parquet``).
 
-    The schema is taken from the files present at start; new files matching the
-    name are picked up as they arrive.
+    The table is a folder of files or a single file.  The schema is taken from the
+    files present at start; files that arrive in the folder later are picked up.
     """
-    static = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
-    reader = spark.readStream.schema(static.schema).option("pathGlobFilter", f"{table}.parquet")
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(source_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from conftest import trec_file
+from sample_files import trec_file
 from pyspark.sql import functions as F
 
 from ferret.functions.porter import stem_word
