@@ -105,11 +105,11 @@ def listed_values(classes: DataFrame, similarity: float) -> DataFrame:
 
 
 def may_match(a: str, b: str, percent: int) -> Column:
-    """Whether two set sizes and wide sketches allow the similarity; sets that fit their sketch decide exactly."""
+    """Whether two set sizes and wide sketches allow the similarity; sets that fit their sketches are compared whole."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     shared = F.size(F.array_intersect(f"{a}.sketch", f"{b}.sketch"))
     whole = F.greatest(n_a, n_b) <= WIDE_SKETCH
-    enough = F.when(whole, 100 * shared >= percent * (n_a + n_b - shared)).otherwise(shared >= F.least(f"{a}.least", f"{b}.least"))
+    enough = F.when(whole, 100 * (shared + 1) >= percent * (n_a + n_b - shared - 1)).otherwise(shared >= F.least(f"{a}.least", f"{b}.least"))
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & enough
 
 
@@ -142,7 +142,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     active = keep(listed_values(keep(classes, "class_sketches"), similarity), "active_classes")
     sets = keep(full_sets(texts.join(active.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "shingle_sets")
 
-    wide = F.slice("shingles", 1, WIDE_SKETCH)
+    # 31 bits of a hash are enough to estimate with and halve what moves; the full sets decide.
+    wide = F.transform(F.slice("shingles", 1, WIDE_SKETCH), lambda v: v.bitwiseAND(F.lit(2**31 - 1)).cast("int"))
     active = keep(
         active.drop("sketch", "least").join(sets.select(F.col("doc_id").alias("id"), wide.alias("sketch")), "id")
         .withColumn("least", least_overlap(F.size("sketch"), similarity)), "wide_sketches")
@@ -162,9 +163,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     placed = keep(active.join(grouped, "id", "left").select("id", "n", "sketch", "least", "listed", F.coalesce("component", "id").alias("group")), "placed_classes")
     members = placed.select("id", "group", F.explode("listed").alias("value"))
     mains = members.join(centres.join(placed.select(F.col("id").alias("centre"), F.col("group").alias("main")), "centre"), "value")
-    split = mains.groupBy("value", "main").agg(F.count_if(F.col("group") != F.col("main")).alias("outside")).where("outside > 0").drop("outside")
-    open_lists = keep(
-        placed.select("id", "group", "n", "sketch", "least", "listed", F.explode("listed").alias("value")).join(split, "value"), "open_lists")
+    split = keep(
+        mains.groupBy("value", "main").agg(F.count_if(F.col("group") != F.col("main")).alias("outside")).where("outside > 0").drop("outside"), "open_lists")
+    open_lists = placed.select("id", "group", "n", "sketch", "least", "listed", F.explode("listed").alias("value")).join(split, "value")
     x, y = open_lists.where("group <> main").alias("x"), open_lists.alias("y")
     inside_or_later = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     # Values are listed in one order, so a pair can be left to the first open list that it shares.
