@@ -36,34 +36,33 @@ TEXT_AT_ONCE = 1 << 20  # characters of texts handled together; a longer text is
 # another if no merge of the new token ranks before it; such pairs are marked repeatable.
 # Of overlapping occurrences (a a a) every second one from the left is contracted.
 ENCODE = """
-with recursive step(round, word, pos, token) as (
-    select 0, word, pos, token from bytes_of_words
+with recursive step(word, pos, token, live) as (
+    select word, pos, token, true from bytes_of_words
     union all
     (
-        with paired as (
-            select round, word, token,
-                   row_number() over (partition by word order by pos) as pos,
-                   lead(token) over (partition by word order by pos) as next
-            from step
-        ), ranked as (
-            select p.*, m.id, m.repeatable, min(m.id) over (partition by word) as best
-            from paired p left join merges m on m.first = p.token and m.second = p.next
+        with paired as materialized (
+            select word, pos, token, row_number() over tokens as place,
+                   case when lead(word) over tokens = word then lead(token) over tokens end as next
+            from step where live window tokens as (order by pos)
+        ), ranked as materialized (
+            select p.word, p.place, m.id, m.repeatable from paired p join merges m on m.first = p.token and m.second = p.next
+        ), best as materialized (
+            select word, min(id) as id from ranked group by word
         ), lowest as (
-            select word, pos, repeatable, row_number() over (partition by word order by pos) as hit
-            from ranked where id = best
-        ), chosen as (
-            select word, pos from (
-                select *, row_number() over (partition by word, pos - hit order by pos) as place from lowest
-            ) where hit = 1 or (repeatable and place % 2 = 1)
+            select word, place, id, repeatable, place - row_number() over (order by place) as run from ranked join best using (word, id)
+        ), chosen as materialized (
+            select place, id from (
+                select *, min(place) over (partition by word) as leftmost, min(place) over (partition by run) as start from lowest
+            ) where place = leftmost or (repeatable and (place - start) % 2 = 0)
         )
-        select r.round + 1, r.word, r.pos, case when c.pos is null then r.token else r.best end
-        from ranked r
-        left join chosen c on c.word = r.word and c.pos = r.pos
-        left join chosen b on b.word = r.word and b.pos = r.pos - 1
-        where r.best is not null and b.pos is null
+        select p.word, p.pos, coalesce(c.id, p.token), b.id is not null
+        from paired p
+        left join best b on b.word = p.word
+        left join chosen c on c.place = p.place
+        where p.place - 1 not in (select place from chosen)
     )
-), last as (select word, max(round) as round from step group by word)
-select word, list(token order by pos) as ids from step join last using (word, round) group by word
+)
+select word, list(token order by pos) as ids from step where not live group by word
 """
 DECODE = "select text, string_agg(piece, '' order by pos) as decoded from ids join vocabulary using (id) group by text"
 
@@ -117,10 +116,9 @@ class Tokenizer:
             if not rest:
                 continue
             sizes = np.array([len(raw[k]) for k in rest])
-            starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
             joined = np.frombuffer(b"".join(raw[k] for k in rest), np.uint8)
             self.db.register("bytes_of_words", pa.table({
-                "word": np.repeat(np.array(rest, np.int32), sizes), "pos": np.arange(len(joined)) - starts + 1, "token": self.byte_ids[joined],
+                "word": np.repeat(np.array(rest, np.int32), sizes), "pos": np.arange(len(joined)), "token": self.byte_ids[joined],
             }))
             found = self.db.sql(ENCODE).to_arrow_table().combine_chunks()
             self.db.unregister("bytes_of_words")
