@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferret.context import new_output_dir, persist_table
+from ferret.llm.scratch import scratch_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,19 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     executor costs a stage and not the rounds before it.
     """
     spark = links.sparkSession
-    keep = lambda df: persist_table(df, new_output_dir(spark, "components"))
     both = lambda df: df.select("a", "b").union(df.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    open_links = keep(both(links.where("a <> b")).distinct())
-    found = keep(links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id")))
-    while open_links.head(1):
-        parents = keep(open_links.groupBy("a").agg(F.least("a", F.min("b")).alias("parent")))
-        of_a, of_b = parents.alias("of_a"), parents.select(F.col("a").alias("b"), F.col("parent").alias("parent_b"))
-        open_links = keep(
-            open_links.join(of_a, "a").join(of_b, "b")
-            .select(F.col("parent").alias("a"), F.col("parent_b").alias("b")).where("a <> b").distinct()
-        )
-        found = keep(
-            found.join(parents.withColumnRenamed("a", "component"), "component", "left")
-            .select("id", F.coalesce("parent", "component").alias("component"))
-        )
-    return found
+    with scratch_tables(spark) as keep:
+        links = keep(links.select("a", "b"), "links")
+        open_links = keep(both(links.where("a <> b")).distinct(), "open_links")
+        found = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id"))
+        while open_links.head(1):
+            parents = keep(open_links.groupBy("a").agg(F.least("a", F.min("b")).alias("parent")), "parents")
+            of_a, of_b = parents.alias("of_a"), parents.select(F.col("a").alias("b"), F.col("parent").alias("parent_b"))
+            open_links = keep(
+                open_links.join(of_a, "a").join(of_b, "b")
+                .select(F.col("parent").alias("a"), F.col("parent_b").alias("b")).where("a <> b").distinct(), "open_links")
+            found = keep(
+                found.join(parents.withColumnRenamed("a", "component"), "component", "left")
+                .select("id", F.coalesce("parent", "component").alias("component")), "found_components")
+        return persist_table(found, new_output_dir(spark, "components"))

@@ -23,7 +23,7 @@ documents outside their list's main group are compared with the rest of the list
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ferret.context import new_output_dir, persist_table, ship_package
 from ferret.llm.components import connected_components
+from ferret.llm.scratch import scratch_tables
 from ferret.llm.shingles import mix64, shingle_sets
 
 SKETCH = 64  # retained values that are listed
@@ -86,14 +87,14 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def listed_values(classes: DataFrame, similarity: float) -> DataFrame:
+def listed_values(classes: DataFrame, similarity: float, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Classes that may have a partner: (id, n, sketch, least, own, listed).
 
     ``least`` is the overlap a partner must reach, ``own`` the number of values no other class
     retains and ``listed`` the rarest shared values, enough to meet every partner in one list.
     """
     held = classes.select("id", F.explode("sketch").alias("value"))
-    shared = persist_table(held.groupBy("value").count().where("count > 1"), new_output_dir(classes.sparkSession, "shared_values"))
+    shared = keep(held.groupBy("value").count().where("count > 1"), "shared_values")
     by_class = held.join(shared, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
     size = F.size("sketch")
     return (
@@ -129,9 +130,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     Documents without words link with nothing.  A null key gets a null component and stays;
     rows that repeat a key count as one document.  An empty table gives an empty result.
     """
-    spark, similarity = docs.sparkSession, percent / 100
+    spark = docs.sparkSession
     ship_package(spark)
-    keep = lambda df, name: persist_table(df, new_output_dir(spark, name))
+    with scratch_tables(spark) as keep:
+        return persist_table(group_documents(docs, key, text, width, percent, keep), new_output_dir(spark, "near_duplicates"))
+
+
+def group_documents(docs: DataFrame, key: str, text: str, width: int, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The result of ``near_duplicates``; it reads intermediate tables that ``keep`` has written."""
+    similarity = percent / 100
     texts = docs.select(docs[key].cast("long").alias("doc_id"), docs[text].alias("text"))
     sketches = keep(sketch_documents(texts, width), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
@@ -139,7 +146,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     heads = keep(filled.groupBy(*same_set).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "set_classes")
     classes = sketches.join(heads, (sketches.doc_id == heads.id) & (sketches.n_shingles == heads.n_shingles) & (sketches.set_a == heads.set_a)).select(
         "id", sketches.n_shingles.alias("n"), "sketch").dropDuplicates(["id"])
-    active = keep(listed_values(keep(classes, "class_sketches"), similarity), "active_classes")
+    active = keep(listed_values(keep(classes, "class_sketches"), similarity, keep), "active_classes")
     sets = keep(full_sets(texts.join(active.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "shingle_sets")
 
     # 31 bits of a hash are enough to estimate with and halve what moves; the full sets decide.
