@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document (little-endian 32-bit integers)."""
-    tokens = byte_pairs.tokenize(docs, default_ranks())
+    tokens = byte_pairs.tokenize(docs, default_ranks(), carry=("doc_id", "lang", "source"))
     return tokens.select("row.doc_id", "row.lang", "row.source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 

@@ -9,11 +9,13 @@ concatenates the pieces of a text in order.
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 import unicodedata
 from base64 import b64decode
 from collections.abc import Iterator
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -79,12 +81,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The two tokens that merge into ``token``; other lengths mean that no merge forms it."""
+    parts = [token[i : i + 1] for i in range(len(token))]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(pairwise(parts)))
+        if rank == math.inf:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
 def merge_table(ranks: dict[bytes, int]) -> pa.Table:
-    """Every pair of tokens that merges into a token: (first, second, id, repeatable)."""
-    rows = [
-        (ranks[token[:cut]], ranks[token[cut:]], rank)
-        for token, rank in ranks.items() for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks
-    ]
+    """The pair of tokens that merges into each token: (first, second, id, repeatable).
+
+    One pair per token is enough: merges inside a token's bytes run in the same order within any
+    word as they do alone, so no other pair of the same bytes ever stands side by side.
+    """
+    pairs = ((last_merge(token, ranks), rank) for token, rank in ranks.items() if len(token) > 1)
+    rows = [(ranks[parts[0]], ranks[parts[1]], rank) for parts, rank in pairs if len(parts) == 2]
     first, second, ids = np.array(rows or np.zeros((0, 3)), np.int32).T
     overtaken = np.concatenate([first[ids < first], second[ids < second]])
     return pa.table({"first": first, "second": second, "id": ids, "repeatable": ~np.isin(ids, overtaken)})
@@ -93,11 +108,10 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
 class Tokenizer:
     """One vocabulary in a private DuckDB connection."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], merges: pa.Table):
         self.ranks, self.words, self.rare = ranks, {}, rare_characters()
         self.split, self.split_plain = regex.compile(PATTERN).findall, re.compile(PLAIN_PATTERN).findall
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        merges = merge_table(ranks)
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]})
         for name, rows in (("merges", merges), ("vocabulary", vocabulary)):
             self.db.register("rows", rows)
@@ -149,18 +163,19 @@ class Tokenizer:
 _TOKENIZERS: dict[str, Tokenizer] = {}
 
 
-def tokenize(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+def tokenize(docs: DataFrame, ranks_path: str, text: str = "text", carry: tuple[str, ...] | None = None) -> DataFrame:
     """Encode every text and decode it again.
 
-    Returns ``row`` (a struct of all columns of ``docs``, so names never clash), ``ids`` (binary:
+    Returns ``row`` (a struct of the ``carry`` columns, by default all, so names never clash), ``ids`` (binary:
     little-endian 32-bit token ids) and ``decoded`` (binary: the bytes the ids stand for).  A null
     text reads as empty and has no ids.  Special tokens are ordinary text.
     """
     ship_package(docs.sparkSession)
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = read_ranks(ranks_path)
+    tables = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _TOKENIZERS.get(ranks_path) or _TOKENIZERS.setdefault(ranks_path, Tokenizer(ranks.value))
+        tokenizer = _TOKENIZERS.get(ranks_path) or _TOKENIZERS.setdefault(ranks_path, Tokenizer(*tables.value))
         for batch in batches:
             texts = batch.column(1).fill_null("").to_pylist()
             ends = np.cumsum([0, *map(len, texts)])
@@ -173,5 +188,5 @@ def tokenize(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
                     ["row", "ids", "decoded"])
                 first = last
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), docs[text].alias("text"))
+    rows = docs.select(F.struct(*carry or docs.columns).alias("row"), docs[text].alias("text"))
     return rows.mapInArrow(run, StructType([rows.schema["row"], StructField("ids", BinaryType()), StructField("decoded", BinaryType())]))

@@ -39,7 +39,7 @@ def embedding_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode all documents with a byte-level BPE vocabulary, decode them and digest both."""
-    tokens = byte_pairs.tokenize(table(spark, tables_dir, "documents").select("doc_id", "text"), ranks_path or default_ranks())
+    tokens = byte_pairs.tokenize(table(spark, tables_dir, "documents"), ranks_path or default_ranks(), carry=("doc_id",))
     return tokens.select(
         "row.doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
