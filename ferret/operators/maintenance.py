@@ -7,29 +7,31 @@ fresh build: postings, lexicon and statistics then equal a rebuild exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferret.context import jtrim
 from ferret.operators.index import DOC_KEY, Index, analyze_documents, document_table, index_tables, parse_documents
 
 
-def deletion_matches(index: Index, names: list[str], terms: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Documents to delete, and per listed name or term the number of documents it matched."""
+def name_table(spark: SparkSession, names: list[str] | DataFrame) -> DataFrame:
+    """Distinct document names (``doc_name``), trimmed and upper-cased, from a list or a table's column ``doc_name``."""
+    table = names if isinstance(names, DataFrame) else spark.createDataFrame([(n,) for n in names], "doc_name string")
+    return table.select(F.upper(jtrim("doc_name")).alias("doc_name")).where("doc_name is not null").distinct()
+
+
+def deletion_matches(index: Index, names: list[str] | DataFrame, terms: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Documents to delete, and per listed name or term the number of documents it matched.
+
+    ``names`` may be a table with a column ``doc_name``; it is joined and never collected.
+    """
     spark = index.documents.sparkSession
-    names = sorted({n.strip().upper() for n in names})
-    terms = sorted(set(terms))
-    by_name = index.documents.where(F.col("doc_name").isin(names)).select(
-        *DOC_KEY, F.lit("name").alias("kind"), F.col("doc_name").alias("value")
-    ) if names else None
-    by_term = index.field_postings().where(F.col("term").isin(terms)).select(
-        *DOC_KEY, F.lit("term").alias("kind"), F.col("term").alias("value")
-    ) if terms else None
-    parts = [p for p in (by_name, by_term) if p is not None]
-    if not parts:
-        empty = spark.createDataFrame([], "path string, record_no int")
-        return empty, spark.createDataFrame([], "kind string, value string, deleted long")
-    hits = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    listed = spark.createDataFrame([("name", n) for n in names] + [("term", t) for t in terms], "kind string, value string")
+    names, terms = name_table(spark, names), sorted(set(terms))
+    by_name = index.documents.join(names, "doc_name").select(*DOC_KEY, F.lit("name").alias("kind"), F.col("doc_name").alias("value"))
+    by_term = index.field_postings().where(F.col("term").isin(terms)).select(*DOC_KEY, F.lit("term").alias("kind"), F.col("term").alias("value"))
+    hits = by_name.unionByName(by_term)
+    listed = names.select(F.lit("name").alias("kind"), F.col("doc_name").alias("value")).unionByName(
+        spark.createDataFrame([("term", t) for t in terms], "kind string, value string"))
     counts = hits.groupBy("kind", "value").agg(F.count_distinct(*DOC_KEY).alias("deleted"))
     report = listed.join(counts, ["kind", "value"], "left").select(
         "kind", "value", F.coalesce("deleted", F.lit(0)).cast("long").alias("deleted")
@@ -78,23 +80,25 @@ def join_field_indexes(indexes: list[Index]) -> DataFrame:
     return out
 
 
-def update_index(index: Index, added_files: DataFrame, removed_names: list[str]) -> tuple[Index, DataFrame]:
+def update_index(index: Index, added_files: DataFrame, removed_names: list[str] | DataFrame) -> tuple[Index, DataFrame]:
     """The index after adding files and removing names, and per-cause deletion counts.
 
-    An added document whose name already exists replaces every earlier document
-    of that name; removed names delete all their documents.
+    An added document whose name already exists replaces every earlier document of that name,
+    and an added file whose path is already indexed replaces that file's documents.  Removed
+    names (a list, or a table with a column ``doc_name``) delete all their documents.
     """
     spark = index.documents.sparkSession
     docs, _ = parse_documents(added_files)
     new_docs = document_table(analyze_documents(docs, index.analyzer, index.fields), index.fields)
     new_docs = new_docs.persist()
-    removed = sorted({n.strip().upper() for n in removed_names})
+    removed = name_table(spark, removed_names)
     old = index.documents
-    replaced = old.join(new_docs.select("doc_name").distinct(), "doc_name", "left_semi").select(*DOC_KEY)
-    dropped = old.where(F.col("doc_name").isin(removed)).select(*DOC_KEY) if removed else old.limit(0).select(*DOC_KEY)
-    gone = replaced.unionByName(dropped).distinct()
-    kept_old = old.join(gone, DOC_KEY, "left_anti")
-    kept_new = new_docs.where(~F.col("doc_name").isin(removed)) if removed else new_docs
+    same_name = old.join(new_docs.select("doc_name").distinct(), "doc_name", "left_semi").select(*DOC_KEY)
+    same_path = old.join(added_files.select("path").distinct(), "path", "left_semi").select(*DOC_KEY)
+    replaced = same_name.unionByName(same_path).distinct()
+    dropped = old.join(removed, "doc_name", "left_semi").select(*DOC_KEY)
+    kept_old = old.join(replaced.unionByName(dropped).distinct(), DOC_KEY, "left_anti")
+    kept_new = new_docs.join(removed, "doc_name", "left_anti")
     merged = kept_old.unionByName(kept_new.select(*old.columns))
     counts = spark.createDataFrame(
         [("replaced", replaced.count()), ("removed", dropped.count())], "cause string, deleted long"

@@ -215,7 +215,7 @@ def summarize_pages(spark: SparkSession, tables_dir: str, length: int = 200) ->
 
 
 # ---- upkeep --------------------------------------------------------------------------
-def delete_documents(spark: SparkSession, tables_dir: str, names: list[str], terms: list[str],
+def delete_documents(spark: SparkSession, tables_dir: str, names: list[str] | DataFrame, terms: list[str],
                      out_dir: str | None = None) -> DataFrame:
     """Delete documents by name or contained term; writes the index without them.
 
@@ -240,7 +240,7 @@ def join_field_indexes(spark: SparkSession, indexes: list[Index]) -> DataFrame:
     return M.join_field_indexes(indexes)
 
 
-def update_index_incrementally(spark: SparkSession, index: Index, added_files: DataFrame, removed_names: list[str],
+def update_index_incrementally(spark: SparkSession, index: Index, added_files: DataFrame, removed_names: list[str] | DataFrame,
                                out_dir: str | None = None) -> DataFrame:
     """Apply added, replaced and removed documents to a saved index, written to a new location."""
     out_dir = out_dir or new_output_dir(spark, "update_index_incrementally")

@@ -106,3 +106,12 @@ def test_update_equals_rebuild(spark, built, tmp_path):
     )
     assert table(updated.lexicon, ["term", "df", "ctf"]) == table(rebuilt.lexicon, ["term", "df", "ctf"])
     assert {r["cause"]: r["deleted"] for r in counts.collect()} == {"replaced": 1, "removed": 1}
+
+
+def test_update_with_a_path_indexed_before_keeps_keys_unique(spark, built):
+    _, root = built
+    base, _ = build_index(corpus(spark, [("a", FILE_A)]), str(root / "p"), Analyzer())
+    removed = spark.createDataFrame([(" n2 ",), (None,), ("ABSENT",)], "doc_name string")
+    updated, counts = M.update_index(base, corpus(spark, [("a", trec_file([("N1", "fresh cat"), ("N2", "gone")]))]), removed)
+    assert [(r["path"], r["record_no"], r["doc_name"]) for r in updated.documents.collect()] == [("a", 1, "N1")]
+    assert {r["cause"]: r["deleted"] for r in counts.collect()} == {"replaced": base.documents.count(), "removed": 0}
