@@ -18,7 +18,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

@@ -19,7 +19,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferret.context import BROADCAST_ROW_LIMIT, bounded_rows
+from ferret.context import bounded_rows
 from ferret.functions.text import Analyzer, length_column
 from ferret.operators.index import DOC_KEY, Index
 
@@ -306,15 +306,9 @@ def top_k(df: DataFrame, k: int | None, group="query_id", score: str = "score",
     return ranked if k is None else ranked.where(F.col(rank) <= k)
 
 
-def with_doc_names(hits: DataFrame, index: Index, max_rows: int | None = None) -> DataFrame:
-    """Attach doc_name to a cut result list.
-
-    ``max_rows`` bounds the hit list (topics times depth); within the broadcast
-    limit the hits are broadcast and the document table is only scanned.
-    """
-    names = index.documents.select(*DOC_KEY, "doc_name")
-    small = max_rows is not None and max_rows <= BROADCAST_ROW_LIMIT
-    return names.join(F.broadcast(hits) if small else hits, DOC_KEY)
+def with_doc_names(hits: DataFrame, index: Index) -> DataFrame:
+    """Attach doc_name to a cut result list; Spark chooses the join by the measured size of the hits."""
+    return index.documents.select(*DOC_KEY, "doc_name").join(hits, DOC_KEY)
 
 
 def search(
@@ -334,8 +328,7 @@ def search(
     if allowed is not None:
         scored = scored.join(allowed.select(*DOC_KEY).distinct(), DOC_KEY, "left_semi")
     hits = top_k(scored, k).select("query_id", "rank", *DOC_KEY, "score")
-    bound = None if k is None else query_terms.select("query_id").distinct().count() * k
-    return with_doc_names(hits, index, bound).select("query_id", F.col("rank").cast("int"), *DOC_KEY, "doc_name", "score")
+    return with_doc_names(hits, index).select("query_id", F.col("rank").cast("int"), *DOC_KEY, "doc_name", "score")
 
 
 def match_candidates(index: Index, query_terms: DataFrame) -> DataFrame:
