@@ -128,8 +128,9 @@ def local_groups(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 def compare_block(books: Codebooks, cosine: float):
     """Function that links the probing vectors of one list block with its members.
 
-    Returns per vector the number of links found here and a vector that they connect it to, so
-    the output grows with the vectors and not with the links.
+    Returns per vector of a found pair the number of links counted here and a vector that they
+    connect it to, so the output grows with the vectors and not with the links.  A vector whose
+    links are counted in another block comes with 0: the connection may be found here only.
     """
     radius = math.sqrt(2 - 2 * cosine)
 
@@ -174,7 +175,7 @@ def compare_block(books: Codebooks, cosine: float):
         inner = x_home[i] == home
         links = np.bincount(a, minlength=len(names)) + np.bincount(b[~inner], minlength=len(names))
         group = local_groups(a, b, len(names))
-        linked = links > 0
+        linked = np.union1d(a, b)
         return pd.DataFrame({"vec_id": names[linked], "links": links[linked], "connected": names[group[linked]]})
 
     return compare

@@ -44,6 +44,24 @@ def test_vectors_match_brute_force(spark):
     assert found == {i: int(n) for i, n in enumerate(links.sum(1))} | dict.fromkeys(range(900, 905), 0)
 
 
+def test_vector_components_match_brute_force_on_chains_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 48)
+    rng = np.random.default_rng(5)
+    # Chains of five points on arcs, neighbours linked and others not, under ids in random order.
+    ends = np.linalg.qr(rng.normal(size=(120, 16, 2)))[0]
+    angles = np.arange(5) * 0.3
+    points = (np.cos(angles)[:, None] * ends[:, None, :, 0] + np.sin(angles)[:, None] * ends[:, None, :, 1]).reshape(-1, 16)
+    points = points[rng.permutation(600)]
+    links = points @ points.T >= 0.95
+    component = np.arange(600)
+    for _ in range(600):
+        component = np.where(links, component, 600).min(1)
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    found = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {
+        i: (int(links[i].sum()) - 1, int(component[i]), component[i] == i) for i in range(600)}
+
+
 @pytest.mark.parametrize("range_bytes", [64, 1 << 20])
 def test_archives_round_trip_for_any_split(spark, tmp_path, range_bytes):
     pages = [(i, f"http://h.example/{i}", t) for i, t in enumerate([None, "", "short", "short", "é" * 80, "é" * 80, "<p>" + "x" * 5000])]
