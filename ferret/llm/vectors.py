@@ -182,11 +182,35 @@ def compare_block(books: Codebooks, cosine: float):
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Vectors that have a direction: all components finite, not all zero, of the table's usual dimension."""
+    """Vectors that have a direction: all components finite, not all zero."""
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < math.inf))
-    fit = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False)))
-    usual = fit.groupBy(F.size("embedding").alias("dimension")).count().orderBy(F.desc("count"), "dimension").first()
-    return fit.where(F.size("embedding") == (usual.dimension if usual else 0))
+    return vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False)))
+
+
+def find_links(fit: DataFrame, rows: int, cosine: float) -> DataFrame:
+    """(``vec_id``, ``connected``, ``n_links``) of the linked ones among ``rows`` usable vectors of one dimension."""
+    spark = fit.sparkSession
+    keep = lambda df, name: persist_table(df, new_output_dir(spark, name))
+    lists = min(MAX_LISTS, math.ceil(rows / LIST_SIZE))
+    sample = fit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(SAMPLE, 64 * max(lists, CODES))).select("embedding").toArrow()
+    books = fit_codebooks(unit_vectors(pd.Series(sample["embedding"].to_pylist())), lists)
+    encoded = keep(fit.mapInPandas(
+        index_rows(books, math.sqrt(2 - 2 * cosine) / 2),
+        "vec_id long, vector binary, home int, probes array<int>, codes binary, error double",
+    ), "vector_codes")
+    reached = F.explode(F.array_append("probes", F.col("home"))).alias("list")
+    blocks = keep(encoded.select("home", reached).groupBy("list").agg(
+        F.ceil(F.count_if(F.col("home") == F.col("list")) / BLOCK).cast("int").alias("member_blocks"),
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("seeker_blocks"),
+    ), "list_blocks")
+    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.greatest(F.col(n), F.lit(1))).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.greatest(F.col(n), F.lit(1)) - 1))
+    members = encoded.withColumn("list", F.col("home")).join(blocks, "list").withColumn("of", part("member_blocks")).withColumn("by", every("seeker_blocks")).withColumn("member", F.lit(True))
+    seekers = encoded.select("vec_id", "vector", "home", reached).join(blocks, "list").withColumn("by", part("seeker_blocks")).withColumn("of", every("member_blocks")).withColumn("member", F.lit(False))
+    return keep(
+        members.unionByName(seekers, allowMissingColumns=True).groupBy("list", "of", "by")
+        .applyInPandas(compare_block(books, cosine), "vec_id long, links long, connected long")
+        .groupBy("vec_id", "connected").agg(F.sum("links").alias("n_links")), "vector_links")
 
 
 def linked_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", cosine: float = 0.95) -> DataFrame:
@@ -194,38 +218,19 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "em
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable over links, itself included) and ``kept`` (whether that
-    is the vector itself).  Vectors that are null, zero, of another dimension than most, or hold null
-    or non-finite components link with nothing, as do rows without a key.  Keys are expected to be
-    unique; rows that repeat one never link with each other.  An empty table gives an empty result.
+    is the vector itself).  Vectors link within their dimension; each that occurs gets an index of its
+    own.  Vectors that are null, zero, or hold null or non-finite components link with nothing, as do
+    rows without a key.  Keys are expected to be unique; rows that repeat one never link with each
+    other.  An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    keep = lambda df, name: persist_table(df, new_output_dir(spark, name))
     named = vectors.select(vectors[key].cast("long").alias("vec_id"), vectors[embedding].cast("array<double>").alias("embedding"))
     fit = usable(named)
-    rows = fit.count()
-    links = spark.createDataFrame([], "vec_id long, n_links long, connected long")
-    if rows:
-        lists = min(MAX_LISTS, math.ceil(rows / LIST_SIZE))
-        sample = fit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(SAMPLE, 64 * max(lists, CODES))).select("embedding").toArrow()
-        books = fit_codebooks(unit_vectors(pd.Series(sample["embedding"].to_pylist())), lists)
-        encoded = keep(fit.mapInPandas(
-            index_rows(books, math.sqrt(2 - 2 * cosine) / 2),
-            "vec_id long, vector binary, home int, probes array<int>, codes binary, error double",
-        ), "vector_codes")
-        reached = F.explode(F.array_append("probes", F.col("home"))).alias("list")
-        blocks = keep(encoded.select("home", reached).groupBy("list").agg(
-            F.ceil(F.count_if(F.col("home") == F.col("list")) / BLOCK).cast("int").alias("member_blocks"),
-            F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("seeker_blocks"),
-        ), "list_blocks")
-        part = lambda n: F.pmod(F.xxhash64("vec_id"), F.greatest(F.col(n), F.lit(1))).cast("int")
-        every = lambda n: F.explode(F.sequence(F.lit(0), F.greatest(F.col(n), F.lit(1)) - 1))
-        members = encoded.withColumn("list", F.col("home")).join(blocks, "list").withColumn("of", part("member_blocks")).withColumn("by", every("seeker_blocks")).withColumn("member", F.lit(True))
-        seekers = encoded.select("vec_id", "vector", "home", reached).join(blocks, "list").withColumn("by", part("seeker_blocks")).withColumn("of", every("member_blocks")).withColumn("member", F.lit(False))
-        links = keep(
-            members.unionByName(seekers, allowMissingColumns=True).groupBy("list", "of", "by")
-            .applyInPandas(compare_block(books, cosine), "vec_id long, links long, connected long")
-            .groupBy("vec_id", "connected").agg(F.sum("links").alias("n_links")), "vector_links")
+    size = F.size("embedding")
+    links = spark.createDataFrame([], "vec_id long, connected long, n_links long")
+    for dimension, rows in fit.groupBy(size).count().where("count > 1").collect():
+        links = links.unionByName(find_links(fit.where(size == dimension), rows, cosine))
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("connected").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     return (

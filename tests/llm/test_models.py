@@ -44,6 +44,12 @@ def test_vectors_match_brute_force(spark):
     assert found == {i: int(n) for i, n in enumerate(links.sum(1))} | dict.fromkeys(range(900, 905), 0)
 
 
+def test_vectors_link_within_each_dimension(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [2.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [3.0, 0.1, 0.0]), (6, [1.0])]
+    found = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (0, 2), 3: (1, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+
+
 def test_vector_components_match_brute_force_on_chains_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 48)
     rng = np.random.default_rng(5)
