@@ -59,11 +59,9 @@ class Page:
         self.read(source)
 
     def read(self, source: str) -> None:
-        open_tags, at, hidden_until = [("html", 0)], 0, 0
+        open_tags, at = [("html", 0)], 0
         links = 0
-        for match in MARKUP.finditer(source):
-            if match.start() < hidden_until:
-                continue
+        while match := MARKUP.search(source, at):
             self.add_text(source[at : match.start()], open_tags, links)
             at = match.end()
             name = (match[2] or "").lower()
@@ -77,8 +75,9 @@ class Page:
                 self.block += name in BLOCKS
                 continue
             if name in RAW:
+                # What looks like markup in a script or title is none: reading goes on at the end tag.
                 end = re.compile(f"</{name}", re.I).search(source, at)
-                at = hidden_until = end.start() if end else len(source)
+                at = end.start() if end else len(source)
                 if name not in HIDDEN:
                     continue
             if name in BLOCKS:

@@ -87,6 +87,12 @@ def test_page_text_keeps_the_article_only(spark):
     assert found[99] == "" and re.fullmatch(r"T 7\nA & (w7x\d+ ?)+\n(w7x\d+ ?)+", found[7])
 
 
+@pytest.mark.parametrize("code", ["for(i=0;i<n;i++){f()}", "s='<!--'", "s=\"<p title='\"", ""])
+def test_text_after_a_script_is_read(code):
+    page = page_text.Page(f"<body><script>{code}</script><article><p>Some text</article><style>a<b{{}}</style><p>More")
+    assert page.blocks(np.ones(len(page.tags), bool)) == "Some text\nMore"
+
+
 def test_lexicon_accepts_one_edit():
     lexicon = toxicity.Lexicon(["clown", "bad"])
     kinds = {w: lexicon[w] for w in ("clown", "clwn", "cloown", "clawn", "clow", "lown", "clo", "bad", "bat", "", "other")}
