@@ -29,6 +29,7 @@ TRAINING_ROWS = 20_000  # labelled documents that the lexicon and the weights ar
 LEXICON_WORDS = 5_000  # lexicon size, at most
 LEAST_DOCUMENTS = 3  # toxic documents that a lexicon word occurs in, at least
 FUZZY_LENGTH = 5  # letters from which a word may be misspelled
+CONTEXT = 3  # words on either side of a lexicon word that tell its texts from copies
 WINDOW = 60  # characters of context on either side of a hit
 KNOWN_WORDS = 1 << 19  # distinct words whose result a worker remembers before it starts afresh
 
@@ -119,8 +120,8 @@ def hit_features(text: str, lexicon: Lexicon) -> list[float]:
 def learn_lexicon(sample: DataFrame) -> list[str]:
     """Words over-represented in toxic texts beyond what chance gives among as many words.
 
-    Copies of one toxic text would lift all of its words, so a word must also follow different
-    words in about as many places as it has texts.
+    Copies of one toxic text would lift all of its words, so the words found are tested again with
+    texts that show the word between the same neighbours counted once.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,19 +145,25 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
     ratio = 2 * (part(a, (a + b) * share) + part(b, (a + b) * (1 - share)))
     tested = words.where(a + b >= LEAST_DOCUMENTS).withColumn("ratio", ratio)
     limit = 2 * math.log(max(2, tested.count()))
-    best = tested.where((a >= LEAST_DOCUMENTS) & (a * clean > 4 * b * toxic) & (F.col("ratio") > limit))
-    found = {row.word: row.a for row in best.orderBy(F.desc("ratio"), "word").limit(LEXICON_WORDS).collect()}
+    typical = (a >= LEAST_DOCUMENTS) & (a * clean > 4 * b * toxic) & (ratio > limit)
+    found = {row.word for row in tested.where(typical).orderBy(F.desc("ratio"), "word").limit(LEXICON_WORDS).collect()}
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = set()
-            for text in batch.column(0).to_pylist():
+            places = set()
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = WORD.findall(text.lower())
-                pairs.update((w, before) for before, w in zip(["", *words], words) if w in found)
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], ["word", "before"])
-
-    places = sample.where("label = 1").mapInArrow(contexts, "word string, before string").distinct().groupBy("word").count().collect()
-    return sorted(row.word for row in places if row["count"] >= max(LEAST_DOCUMENTS, found[row.word] / 2))
+                first = {}
+                for at, word in enumerate(words):
+                    if word in found:
+                        first.setdefault(word, at)
+                places.update((word, " ".join(words[max(0, at - CONTEXT) : at + CONTEXT + 1]), label) for word, at in first.items())
+            columns = [pa.array([p[i] for p in places], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "context", "label"])
+
+    places = sample.mapInArrow(contexts, "word string, context string, label int").distinct()
+    counts = places.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("a"), F.count_if(F.col("label") == 0).alias("b"))
+    return sorted(row.word for row in counts.where(typical).collect())
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, rounds: int = 25, ridge: float = 0.1) -> np.ndarray:

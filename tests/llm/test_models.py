@@ -99,6 +99,15 @@ def test_lexicon_accepts_one_edit():
     assert kinds == {"clown": 1, "clwn": 2, "cloown": 2, "clawn": 2, "clow": 2, "lown": 2, "clo": 0, "bad": 1, "bat": 0, "": 0, "other": 0}
 
 
+def test_lexicon_keeps_frequent_insults_and_leaves_out_copies(spark):
+    # Made-up texts: an insult that follows three words only, and copies of one toxic text.
+    rng = np.random.default_rng(2)
+    said = lambda n: " ".join(f"w{chr(97 + i // 20)}{chr(97 + i % 20)}" for i in rng.integers(0, 400, n))
+    rows = [(f"{said(5)} {('you', 'an', 'such')[i % 3]} idiot {said(5)}", 1) for i in range(60)]
+    rows += [("never seen elsewhere but often sent", 1)] * 40 + [(f"{said(6)} you an such {said(6)}", 0) for _ in range(400)]
+    assert toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int")) == ["idiot"]
+
+
 def test_grades_are_learned_in_order():
     rng = np.random.default_rng(3)
     x = rng.random((600, 20)).astype(np.float32)
