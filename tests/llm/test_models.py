@@ -33,6 +33,13 @@ def test_secrets_found_through_the_index(spark):
     assert spans[2] == [("assign", 2, 18)] and spans[4] == [("access", 0, 20)] and spans[6] == [("hex", 0, 24)] and spans[7][0][0] == "url_login"
 
 
+def test_url_logins_of_any_length_are_found(spark):
+    # A made-up token.
+    url = f"https://{'u' * 100}:{'t0' * 100}@"
+    found = secrets.find_spans(spark.createDataFrame([(1, f"see {url}host.example/")], "doc_id long, text string")).first()
+    assert ("url_login", 4, 4 + len(url)) in [(s.kind, s.start, s.end) for s in found.spans]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     points = np.repeat(rng.normal(size=(150, 16)), 4, 0) + rng.normal(scale=0.12, size=(600, 16))
