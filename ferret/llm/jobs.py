@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferret.context import new_output_dir
-from ferret.llm import archives, byte_pairs, exact_dedup, labelled, mixing, near_dedup, page_text, quality, secrets, toxicity, vectors
+from ferret.llm import archives, byte_pairs, exact_dedup, labelled, mixing, near_dedup, page_text, passages, quality, resampling, secrets, toxicity, vector_codes, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,3 +96,27 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_output_dir(spark, "archives")
     files = archives.write_archives(table(spark, tables_dir, "pages"), folder)
     return archives.read_archives(files, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress all embeddings to four bytes each and sum up what that loses, also by label."""
+    embeddings = table(spark, tables_dir, "embeddings")
+    codes = spark.createDataFrame([], "vec_id long, label int, code string, error long, codebooks_sha256 string")
+    for books, coded in vector_codes.compress(embeddings, carry=("vec_id", "label")):
+        digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+        code = F.lower(F.array_join(F.transform("entries", lambda e: F.lpad(F.hex(e), 2, "0")), ""))
+        codes = codes.union(coded.select("row.vec_id", "row.label", code.alias("code"), "error", F.lit(digest).alias("codebooks_sha256")))
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words come close to those of the benchmark."""
+    weighted = resampling.importance(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), carry=("doc_id",))
+    return resampling.draw(weighted).select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 35 words or more that occur more than once among all documents."""
+    cleaned = passages.drop_repeated_passages(table(spark, tables_dir, "documents"), carry=("doc_id",))
+    return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -19,10 +19,11 @@ _rng = np.random.default_rng(20240101)
 _odd = lambda n: _rng.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BYTE_HASH, PLACE_HASH = _odd(256), _odd(64)
 BASE = int(_odd(1)[0])
+CASED_BYTE_HASH = BYTE_HASH.copy()
 BYTE_HASH[ord("A") : ord("Z") + 1] = BYTE_HASH[ord("a") : ord("z") + 1]
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
-BYTE_HASH[SPACE] = 0
+BYTE_HASH[SPACE] = CASED_BYTE_HASH[SPACE] = 0
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -64,8 +65,11 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for every row the number of words before it (one more at the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, byte_hash: np.ndarray = BYTE_HASH) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for every row the number of words before it (one more at the end).
+
+    ``CASED_BYTE_HASH`` tells A-Z from a-z.
+    """
     inside = ~SPACE[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -77,7 +81,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     up, down = powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_HASH[data] * up, out=sums[1:])
+    np.cumsum(byte_hash[data] * up, out=sums[1:])
     hashes = mix64((sums[ends] - sums[begins]) * down[begins] if len(begins) else np.zeros(0, np.uint64))
     return hashes, np.searchsorted(begins, offsets)
 
