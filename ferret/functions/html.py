@@ -24,14 +24,19 @@ BLOCK_TAGS = frozenset(
 )
 
 _ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
-_COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
-_SCRIPT = re.compile(r"<(script|style)\b" + _ATTRS + r">.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Comments, scripts and styles: whichever starts first hides what looks like another within it.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b" + _ATTRS + r">.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TITLE = re.compile(r"<title\b" + _ATTRS + r">(.*?)(?:</title\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9]*)(" + _ATTRS + r")>|<![^>]*>|<\?[^>]*>", re.S)
 _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""", re.S)
 _WS = re.compile(r"\s+")
 
 
+def _shown(doc: str) -> str:
+    """A page without comments, and with a space for each script or style."""
+    return _HIDDEN.sub(lambda m: " " if m[1] else "", doc)
+
+
 def _attrs(text: str) -> list[tuple[str, str | None]]:
     out = []
     for m in _ATTR.finditer(text):
@@ -62,7 +67,7 @@ def page_text(doc: str | None) -> tuple[str, str]:
     """(title, body) of one page; the body starts with the title."""
     if doc is None:
         return "", ""
-    doc = _SCRIPT.sub(" ", _COMMENT.sub("", doc))
+    doc = _shown(doc)
     m = _TITLE.search(doc)
     title = ""
     if m:
@@ -77,7 +82,7 @@ def page_meta(doc: str | None) -> dict[str, str] | None:
     """Lower-cased ``name``/``http-equiv`` to ``content`` of the meta tags; last wins."""
     if doc is None:
         return None
-    doc = _SCRIPT.sub(" ", _COMMENT.sub("", doc))
+    doc = _shown(doc)
     meta: dict[str, str] = {}
     for m in _TAG.finditer(doc):
         if m.group(2) is None or m.group(1) or m.group(2).lower() != "meta":
@@ -127,3 +132,14 @@ def html_meta(col: Column | str) -> Column:
     """map<string,string> of the meta tags of an HTML string or bytes column."""
     ship_package()
     return _page_meta_udf(F.col(col) if isinstance(col, str) else col)
+
+
+def summary(title: Column, body: Column, length: int = 200) -> Column:
+    """The first ``length`` characters of a page's text after its title, or the title if nothing else follows."""
+    rest = F.trim(F.when(body.startswith(title), F.substr(body, F.length(title) + 1)).otherwise(body))
+    head = F.trim(F.substring(rest, 1, length))
+    return (
+        F.when(F.length(title) == 0, F.trim(F.substring(body, 1, length)))
+        .when((head == "") | rest.startswith(title), title)
+        .otherwise(head)
+    )

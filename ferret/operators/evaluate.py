@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferret.context import bounded_rows
+from ferret.functions.statistics import two_sided_t
 
 PRECISION_CUTOFFS = list(range(1, 21)) + [1000]
 NDCG_CUTOFFS = [1, 5, 10, 15, 20, 35, 50, 70, 100, 200, 250, 400, 500, 600, 700, 1000]
@@ -27,14 +28,14 @@ def normalize_submitted(run: DataFrame) -> DataFrame:
     """Order a submitted run per (tag, topic) and renumber it 1, 2, ...
 
     Hits are ordered by the given rank, then score descending, then document
-    name; a repeated document keeps its first position.
+    name; a repeated document keeps its first position and the score given there.
     """
     key = ["tag", "query_id"]
     w = Window.partitionBy(*key).orderBy("rank", F.desc("score"), "doc_name")
     ordered = run.withColumn("_pos", F.row_number().over(w))
-    first = ordered.groupBy(*key, "doc_name").agg(F.min("_pos").alias("_pos"))
+    first = ordered.groupBy(*key, "doc_name").agg(F.min("_pos").alias("_pos"), F.min_by("score", "_pos").alias("score"))
     w2 = Window.partitionBy(*key).orderBy("_pos")
-    return first.withColumn("rank", F.row_number().over(w2).cast("int")).select(*key, "rank", "doc_name")
+    return first.withColumn("rank", F.row_number().over(w2).cast("int")).select(*key, "rank", "doc_name", "score")
 
 
 def judge(hits: DataFrame, qrels: DataFrame) -> DataFrame:
@@ -70,9 +71,11 @@ def summarize_hits(judged: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def evaluation_grid(summary: DataFrame, topics: DataFrame, r: DataFrame, run_keys: list[str]) -> DataFrame:
+def evaluation_grid(summary: DataFrame, topics: DataFrame, r: DataFrame, run_keys: list[str], runs: DataFrame | None = None) -> DataFrame:
     """Every (run, topic) pair with its summary (0 hits where the run lacks the topic) and R.
 
+    ``runs`` lists the runs by their keys; without it, runs that found nothing at all are unknown and left out.
+
     The topic set is bounded by design (a topic file), so its ids are brought to
     the driver once, with a size check, and every run row is expanded over them;
     the summaries join onto that grid.
@@ -80,7 +83,7 @@ def evaluation_grid(summary: DataFrame, topics: DataFrame, r: DataFrame, run_key
     base = topics.select("query_id").distinct()
     if run_keys:
         ids = sorted(r[0] for r in bounded_rows(base))
-        runs = summary.select(*run_keys).distinct()
+        runs = (summary if runs is None else runs).select(*run_keys).distinct()
         base = runs.withColumn("query_id", F.explode(F.array(*[F.lit(q) for q in ids]).cast("array<string>")))
     g = base.join(summary, [*run_keys, "query_id"], "left").join(F.broadcast(r), "query_id", "left")
     return g.select(
@@ -174,3 +177,28 @@ def with_means(rows: DataFrame, run_keys: list[str]) -> DataFrame:
         *run_keys, F.lit("all").alias("query_id"), "metric", "k", "value"
     )
     return rows.unionByName(means)
+
+
+def paired_comparison(values: DataFrame, tags: DataFrame) -> DataFrame:
+    """Compare every pair of runs topic by topic: wins, mean difference and a paired t-test.
+
+    ``values`` (tag, query_id, value) hold one value per run and topic.  Returned are tag_a < tag_b,
+    n_topics, mean_diff, wins_a, wins_b, ties, t and p_value (two-sided, not corrected for several
+    pairs).  Differences below 1e-9 count as none.  t and p_value are null with fewer than
+    two topics or differences that are all alike.
+    """
+    a, b = (values.select("query_id", F.col("tag").alias(f"tag_{x}"), F.col("value").alias(x)) for x in "ab")
+    d = F.col("a") - F.col("b")
+    found = (
+        a.join(b, "query_id").where(F.col("tag_a") < F.col("tag_b"))
+        .select("tag_a", "tag_b", F.when(F.abs(d) < 1e-9, F.lit(0.0)).otherwise(d).alias("d"))
+        .groupBy("tag_a", "tag_b").agg(
+            F.count("d").alias("n_topics"), F.avg("d").alias("mean_diff"), F.stddev_samp("d").alias("s"),
+            F.count_if(F.col("d") > 0).alias("wins_a"), F.count_if(F.col("d") < 0).alias("wins_b"), F.count_if(F.col("d") == 0).alias("ties"))
+    )
+    pairs = tags.select(F.col("tag").alias("tag_a")).join(tags.select(F.col("tag").alias("tag_b")), F.col("tag_a") < F.col("tag_b"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    t = F.when((F.col("n_topics") > 1) & (F.col("s") >= 1e-12), F.col("mean_diff") / (F.col("s") / F.sqrt("n_topics")))
+    rows = pairs.join(found, ["tag_a", "tag_b"], "left").select(
+        "tag_a", "tag_b", count("n_topics"), "mean_diff", count("wins_a"), count("wins_b"), count("ties"), t.alias("t"))
+    return rows.withColumn("p_value", F.when(F.col("t").isNotNull(), two_sided_t(F.col("t"), F.col("n_topics") - 1)))

@@ -159,12 +159,11 @@ def parse_documents(corpus_files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def analyze_documents(docs: DataFrame, analyzer: Analyzer, fields=("body",)) -> DataFrame:
     """Documents with per-field term counts: adds ``terms`` (body) and ``<field>_terms``."""
-    out = docs
-    for fld in fields:
-        name = "terms" if fld == "body" else f"{fld}_terms"
-        # The analysed array is its own column: a Python function's result may
-        # not appear inside the counting lambdas.
-        out = out.withColumn(f"_{name}_raw", analyzer.terms(F.col(fld)))
+    names = {fld: "terms" if fld == "body" else f"{fld}_terms" for fld in fields}
+    # The analysed arrays are columns of their own, all made before any is counted: a Python
+    # function's result may not appear inside the counting lambdas.
+    out = docs.select("*", *[analyzer.terms(F.col(fld)).alias(f"_{name}_raw") for fld, name in names.items()])
+    for name in names.values():
         out = term_counts(out, f"_{name}_raw", name).drop(f"_{name}_raw")
     if "body" not in fields:
         out = out.withColumn("terms", F.array().cast("array<struct<term:string,tf:int>>"))

@@ -252,3 +252,23 @@ def _top_candidates(ratings: DataFrame, targets: DataFrame, n: int, method: str)
         .select("user_id", "item_id", F.col("mu").alias("prediction"))
     )
     return scored.unionByName(fallback)
+
+
+def prediction_errors(known: DataFrame, later: DataFrame) -> DataFrame:
+    """How far predictions from ``known`` ratings are off the ``later`` ones, one row per method.
+
+    Methods are the user's mean and the user- and item-based neighbour predictions.  Returned are
+    method, n_test, n_predicted, mae and rmse; the errors are null if nothing could be predicted.
+    Later ratings have no part in means or similarities.
+    """
+    requests = later.select("user_id", "item_id")
+    predicted = later.join(user_means(known).withColumnRenamed("mu", "user_mean"), "user_id", "left")
+    for method, predict in (("user_knn", predict_user_knn), ("item_knn", predict_item_knn)):
+        found = predict(known, requests).select("user_id", "item_id", F.col("prediction").alias(method))
+        predicted = predicted.join(found, ["user_id", "item_id"], "left")
+    names = ("user_mean", "user_knn", "item_knn")
+    off = {m: F.col(m) - F.col("rating") for m in names}
+    sums = predicted.agg(F.count(F.lit(1)).alias("n_test"), *[
+        F.struct(F.lit(m).alias("method"), F.count(m).alias("n_predicted"), F.avg(F.abs(off[m])).alias("mae"), F.sqrt(F.avg(off[m] * off[m])).alias("rmse")).alias(m)
+        for m in names])
+    return sums.select("n_test", F.explode(F.array(*names)).alias("m")).select("m.method", "n_test", "m.n_predicted", "m.mae", "m.rmse")

@@ -142,10 +142,10 @@ def model_named(name: str, **params) -> Model:
 
 
 # ---- queries ------------------------------------------------------------------
-def analyze_topics(topics: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """(query_id, term, qtf) of topic titles, analysed like document bodies."""
+def analyze_topics(topics: DataFrame, analyzer: Analyzer, text: str = "title") -> DataFrame:
+    """(query_id, term, qtf) of topic titles (or another text column), analysed like document bodies."""
     return (
-        topics.select("query_id", F.explode(analyzer.terms(F.col("title"))).alias("term"))
+        topics.select("query_id", F.explode(analyzer.terms(F.col(text))).alias("term"))
         .groupBy("query_id", "term")
         .agg(F.count(F.lit(1)).cast("int").alias("qtf"))
     )
@@ -201,6 +201,38 @@ def _term_weight(model: Model, stats: TermStats) -> Column:
     return w
 
 
+def _candidates(index: Index, query_terms: DataFrame, lengths: str, fld: str = "body", set_lengths: DataFrame | None = None) -> DataFrame:
+    """Every (topic, candidate) pair with the topic's terms, the document's counts of them and its length.
+
+    Columns: query_id, path, record_no, n_tokens, sumsq, tfs, dl, qterms, qnorm.
+    """
+    known, terms, _ = known_query_terms(index, query_terms, fld)
+    per_doc = matched_postings(index, known, terms, fld).groupBy("query_id", *DOC_KEY).agg(
+        F.first("n_tokens").alias("n_tokens"),
+        F.first("sumsq").alias("sumsq"),
+        F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("tfs"),
+    ).withColumn("dl", length_column(F.col("n_tokens"), lengths))
+    if set_lengths is not None:
+        changed = set_lengths.select(*DOC_KEY, F.col("length").cast("double").alias("_length"))
+        per_doc = per_doc.join(changed, DOC_KEY, "left").withColumn("dl", F.coalesce("_length", "dl")).drop("_length")
+    qarr = known.groupBy("query_id").agg(
+        F.array_sort(F.collect_list(F.struct("term", "qtf", "df", "ctf"))).alias("qterms"),
+        F.sqrt(F.sum(F.col("qtf") * F.col("qtf"))).alias("qnorm"),
+    )
+    return per_doc.join(F.broadcast(qarr), "query_id")
+
+
+def _contribution(model: Model, t: Column, coll: dict) -> Column:
+    """What the query term ``t`` adds to a candidate's score."""
+    tf = F.coalesce(F.element_at(F.col("tfs"), t["term"]), F.lit(0))
+    st = _stats_for(t, tf, F.col("dl"), F.col("sumsq"), F.col("qnorm"), coll)
+    return st.qtf * _term_weight(model, st)
+
+
+def _score(model: Model, coll: dict) -> Column:
+    return F.aggregate(F.transform(F.col("qterms"), lambda t: _contribution(model, t, coll)), F.lit(0.0), lambda acc, c: acc + c)
+
+
 def score_candidates(
     index: Index,
     query_terms: DataFrame,
@@ -208,40 +240,29 @@ def score_candidates(
     lengths: str = "exact",
     fld: str = "body",
     with_terms: bool = False,
+    set_lengths: DataFrame | None = None,
 ) -> DataFrame:
     """Score every (topic, candidate) pair: (query_id, path, record_no, n_tokens, score[, contributions]).
 
-    Candidates are documents holding at least one known query term.  ``score``
+    Candidates are documents holding at least one known query term in the field.  ``score``
     is null when a term's weight is not a finite number.  With ``with_terms``,
     ``contributions`` is the array of struct(term, contribution) over the known
-    query terms.
+    query terms.  ``set_lengths`` (path, record_no, length) replaces the lengths of
+    the documents that it lists; the collection's statistics stay as saved.
     """
     coll = index.collection(fld, lengths)
-    known, terms, _ = known_query_terms(index, query_terms, fld)
-    matched = matched_postings(index, known, terms, fld)
-    per_doc = matched.groupBy("query_id", *DOC_KEY).agg(
-        F.first("n_tokens").alias("n_tokens"),
-        F.first("sumsq").alias("sumsq"),
-        F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("tfs"),
-    )
-    qarr = known.groupBy("query_id").agg(
-        F.collect_list(F.struct("term", "qtf", "df", "ctf")).alias("qterms"),
-        F.sqrt(F.sum(F.col("qtf") * F.col("qtf"))).alias("qnorm"),
-    )
-    joined = per_doc.join(F.broadcast(qarr), "query_id")
-    dl = length_column(F.col("n_tokens"), lengths)
+    cols = ["query_id", *DOC_KEY, "n_tokens", _score(model, coll).alias("score")]
+    if with_terms:
+        named = lambda t: F.struct(t["term"].alias("term"), _contribution(model, t, coll).alias("contribution"))
+        cols.append(F.transform(F.col("qterms"), named).alias("contributions"))
+    return _candidates(index, query_terms, lengths, fld, set_lengths).select(*cols)
 
-    def contribution(t: Column) -> Column:
-        tf = F.coalesce(F.element_at(F.col("tfs"), t["term"]), F.lit(0))
-        st = _stats_for(t, tf, dl, F.col("sumsq"), F.col("qnorm"), coll)
-        return F.struct(t["term"].alias("term"), (st.qtf * _term_weight(model, st)).alias("contribution"))
 
-    contribs = F.transform(F.col("qterms"), contribution)
-    score = F.aggregate(contribs, F.lit(0.0), lambda acc, c: acc + c["contribution"])
-    cols = ["query_id", *DOC_KEY, "n_tokens", score.alias("score")]
-    if with_terms:
-        cols.append(contribs.alias("contributions"))
-    return joined.select(*cols)
+def score_columns(index: Index, query_terms: DataFrame, models: dict[str, Model], lengths: str = "exact") -> DataFrame:
+    """Score every (topic, candidate) pair under several models at once, one column each."""
+    coll = index.collection("body", lengths)
+    scores = [_score(model, coll).alias(name) for name, model in models.items()]
+    return _candidates(index, query_terms, lengths).select("query_id", *DOC_KEY, "n_tokens", *scores)
 
 
 def score_candidates_multi(
@@ -257,30 +278,8 @@ def score_candidates_multi(
     model over the query's terms, so a parameter sweep costs one scoring pass.
     """
     coll = index.collection("body", lengths)
-    known, terms, _ = known_query_terms(index, query_terms)
-    matched = matched_postings(index, known, terms)
-    per_doc = matched.groupBy("query_id", *DOC_KEY).agg(
-        F.first("n_tokens").alias("n_tokens"),
-        F.first("sumsq").alias("sumsq"),
-        F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("tfs"),
-    )
-    qarr = known.groupBy("query_id").agg(
-        F.collect_list(F.struct("term", "qtf", "df", "ctf")).alias("qterms"),
-        F.sqrt(F.sum(F.col("qtf") * F.col("qtf"))).alias("qnorm"),
-    )
-    joined = per_doc.join(F.broadcast(qarr), "query_id")
-    dl = length_column(F.col("n_tokens"), lengths)
-
-    def model_score(model: Model) -> Column:
-        def contribution(t: Column) -> Column:
-            tf = F.coalesce(F.element_at(F.col("tfs"), t["term"]), F.lit(0))
-            st = _stats_for(t, tf, dl, F.col("sumsq"), F.col("qnorm"), coll)
-            return st.qtf * _term_weight(model, st)
-
-        return F.aggregate(F.transform(F.col("qterms"), contribution), F.lit(0.0), lambda acc, c: acc + c)
-
-    arr = F.array(*[F.struct(F.lit(float(v)).alias(key), model_score(m).alias("score")) for v, m in models])
-    return joined.select("query_id", *DOC_KEY, "n_tokens", F.explode(arr).alias("s")).select(
+    arr = F.array(*[F.struct(F.lit(float(v)).alias(key), _score(m, coll).alias("score")) for v, m in models])
+    return _candidates(index, query_terms, lengths).select("query_id", *DOC_KEY, "n_tokens", F.explode(arr).alias("s")).select(
         F.col(f"s.{key}").alias(key), "query_id", *DOC_KEY, "n_tokens", F.col("s.score").alias("score")
     )
 
@@ -318,13 +317,15 @@ def search(
     k: int | None = DEFAULT_DEPTH,
     lengths: str = "exact",
     allowed: DataFrame | None = None,
+    fld: str = "body",
+    set_lengths: DataFrame | None = None,
 ) -> DataFrame:
     """Top-k hits per topic: (query_id, rank, path, record_no, doc_name, score).
 
     ``allowed`` (path, record_no) restricts the hits before the cut without
-    changing any statistic.
+    changing any statistic.  ``set_lengths`` is that of :func:`score_candidates`.
     """
-    scored = score_candidates(index, query_terms, model, lengths)
+    scored = score_candidates(index, query_terms, model, lengths, fld, set_lengths=set_lengths)
     if allowed is not None:
         scored = scored.join(allowed.select(*DOC_KEY).distinct(), DOC_KEY, "left_semi")
     hits = top_k(scored, k).select("query_id", "rank", *DOC_KEY, "score")

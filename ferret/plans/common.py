@@ -17,7 +17,9 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
+def table_identity(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Location, modification time and size of a raw table, which change with its content."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,9 +47,8 @@ def corpus_index(
     changed input or analysis builds a new index and never reuses a stale one.
     """
     analyzer = analyzer or Analyzer()
-    src = f"{tables_dir.rstrip('/')}/{table}.parquet"
     key = json.dumps(
-        [_fingerprint(spark, src), list(analyzer.stop_words), analyzer.stem, analyzer.max_tokens, list(fields)]
+        [table_identity(spark, tables_dir, table), list(analyzer.stop_words), analyzer.stem, analyzer.max_tokens, list(fields)]
     )
     location = f"{work_root(spark)}/index/{hashlib.sha1(key.encode()).hexdigest()[:20]}"
     if index_exists(spark, location):

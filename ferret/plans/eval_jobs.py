@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ferret.context import local_copy, new_output_dir, persist_table
 from ferret.operators import evaluate as E
+from ferret.operators import fusion
 from ferret.plans.common import load
 from ferret.sources.judgments import read_qrels, read_run
-from ferret.sources.trec import read_topics
+from ferret.sources.trec import read_topics, read_trec_docs
 
 RUN_KEYS = ["tag"]
 
@@ -101,10 +102,14 @@ def ndcg_at_k(spark: SparkSession, tables_dir: str, standard: bool = False) -> D
     return rows.select("tag", "query_id", "k", "value")
 
 
+def _average_precisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AP per run and topic with R > 0; 0 for a topic that the run skipped."""
+    return _grid(spark, tables_dir).where(F.col("r") > 0).select("tag", "query_id", E.ap_value().alias("value"))
+
+
 def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AP per run and topic with R > 0, and MAP per run (query_id 'all')."""
-    g = _grid(spark, tables_dir).where(F.col("r") > 0)
-    per = g.select("tag", "query_id", E.ap_value().alias("value"))
+    per = _average_precisions(spark, tables_dir)
     means = per.groupBy("tag").agg(F.avg("value").alias("value")).select("tag", F.lit("all").alias("query_id"), "value")
     return per.unionByName(means)
 
@@ -144,3 +149,43 @@ def evaluate_submitted_runs(spark: SparkSession, tables_dir: str, out_dir: str |
     result = persist_table(E.with_means(rows, ["tag"]), f"{out_dir}/metrics_table")
     write_report(result.orderBy("tag", "query_id", "metric", "k"), f"{out_dir}/metrics")
     return result
+
+
+def compare_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every pair of submitted runs: who wins how many topics, and a paired t-test of their average precision."""
+    out_dir = out_dir or new_output_dir(spark, "compare_runs")
+    values = persist_table(_average_precisions(spark, tables_dir), f"{out_dir}/average_precision")
+    tags = read_run(load(spark, tables_dir, "run_lines")).rows.select("tag").distinct()
+    return E.paired_comparison(values, tags)
+
+
+def run_fusion(spark: SparkSession, tables_dir: str, tags: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Combine submitted runs (default: all) by their summed normalised scores and evaluate the result.
+
+    Writes the fused run and returns its metrics per topic and their means.
+    """
+    from ferret.plans.search_jobs import write_run_file
+
+    out_dir = out_dir or new_output_dir(spark, "run_fusion")
+    topics, qrels = _inputs(spark, tables_dir)
+    hits = read_run(load(spark, tables_dir, "run_lines")).rows.where(~F.isnan("score") & (F.abs("score") < float("inf")))
+    if tags is not None:
+        hits = hits.where(F.col("tag").isin(list(tags)))
+    fused = persist_table(fusion.fuse_runs(E.normalize_submitted(hits)), f"{out_dir}/fused_hits")
+    write_run_file(fused, out_dir, "fused")
+    summary = E.summarize_hits(E.judge(fused, qrels), ["query_id"])
+    grid = E.evaluation_grid(summary, topics, E.relevant_counts(qrels), []).where(F.col("r") > 0)
+    return E.with_means(E.metric_rows(grid, ["query_id"], precision=E.SUBMITTED_PRECISION, ndcg=E.SUBMITTED_NDCG, kcall=[]), [])
+
+
+def build_judgment_pool(spark: SparkSession, tables_dir: str, depth: int = 100) -> DataFrame:
+    """Documents that assessors still have to judge: ranked at ``depth`` or better by any run, without a judgment."""
+    runs, _ = submitted_runs(spark, tables_dir)
+    topics, qrels = _inputs(spark, tables_dir)
+    known = read_trec_docs(load(spark, tables_dir, "corpus_files")).rows.select("doc_name").distinct()
+    pooled = runs.where(F.col("rank") <= depth).groupBy("query_id", "doc_name").agg(
+        F.count_distinct("tag").alias("n_runs"), F.min("rank").cast("int").alias("best_rank"))
+    return (
+        pooled.join(topics.select("query_id"), "query_id", "left_semi").join(qrels, ["query_id", "doc_name"], "left_anti")
+        .join(known, "doc_name", "left_semi").select("query_id", "doc_name", "n_runs", "best_rank")
+    )

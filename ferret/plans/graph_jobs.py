@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferret.context import new_output_dir, persist_table, write_text_file
+from ferret.functions.html import html_text
 from ferret.operators import graph as G
 from ferret.plans.common import load
 from ferret.sources.adjacency import Graph, read_adjacency
@@ -152,6 +153,33 @@ def pagerank_missing_mass_job(spark: SparkSession, tables_dir: str, rounds: int
     return ranks
 
 
+def rank_crawled_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From web archives to ranked pages: PageRank of the crawl's own link graph with each page's title.
+
+    Pages that are only linked to take part; ``fetched`` tells them from archived ones.  A page's title is that
+    of its latest HTML response.  Writes the adjacency listing and ``score TAB url`` lines, best first.
+    """
+    out_dir = out_dir or new_output_dir(spark, "rank_crawled_pages")
+    listing = crawl_to_link_graph(spark, tables_dir, f"{out_dir}/graph")
+    edges = listing.select(F.col("url").alias("src"), F.explode("out_links").alias("dst"))
+    graph = Graph(listing.select(F.col("url").alias("node")), edges)
+    ranks = G.normalize_ranks(G.pagerank(graph, f"{out_dir}/state", G.MAX_ROUNDS, G.TOLERANCE).ranks)
+    ranks = persist_table(ranks, f"{out_dir}/ranked")
+    _write_ranks(ranks, f"{out_dir}/ranks")
+    responses = read_web_responses(load(spark, tables_dir, "crawl_records"), carry=("warc_date",)).where(F.col("url").isNotNull())
+    # The latest record of a URL is chosen by its id alone; only then are bodies read for their titles.
+    is_page = F.col("content_type") == "text/html"
+    latest = responses.groupBy("url").agg(F.max(F.when(is_page, F.struct("warc_date", "record_id"))).alias("latest"))
+    titles = responses.join(latest.select(F.col("latest.record_id").alias("record_id")), "record_id", "left_semi").select(
+        "url", html_text("body")["title"].alias("title"))
+    in_links = edges.groupBy(F.col("dst").alias("url")).agg(F.count(F.lit(1)).alias("in_links"))
+    return (
+        ranks.select(F.col("node").alias("url"), "score").join(in_links, "url", "left")
+        .join(latest.select("url", F.lit(True).alias("fetched")), "url", "left").join(titles, "url", "left")
+        .select("url", "score", F.coalesce("in_links", F.lit(0)).cast("long").alias("in_links"), F.coalesce("fetched", F.lit(False)).alias("fetched"), "title")
+    )
+
+
 def stream_crawl_links(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the crawl's link graph from its archive records read as a stream."""
     from ferret.streaming.crawl_links import stream_crawl_links as run

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferret.context import new_output_dir, persist_table
-from ferret.functions.html import html_meta, html_text
+from ferret.functions.html import html_meta, html_text, summary
 from ferret.functions.porter import stem
 from ferret.functions.text import Analyzer, chunks, length_column, term_offsets
 from ferret.operators import maintenance as M
@@ -141,6 +141,19 @@ def collection_stats(spark: SparkSession, tables_dir: str, lengths: str = "exact
     )
 
 
+def field_statistics(spark: SparkSession, tables_dir: str, lengths: str = "exact", stop_words=None, stem: bool = True) -> DataFrame:
+    """Documents, documents with text, total and average length of the body and the title field."""
+    total = F.col("cl_exact" if lengths == "exact" else "cl_quantized")
+    found = None
+    for field, terms in (("body", "terms"), ("title", "title_terms")):
+        index = corpus_index(spark, tables_dir, Analyzer.of(stop_words, stem), fields=(field,))
+        held = index.documents.agg(F.count_if(F.size(terms) > 0).alias("n_with_field"))
+        row = index.stats.where(F.col("field") == field).join(held).select(
+            "field", F.col("n_docs").cast("long"), "n_with_field", total.alias("total_length"), F.try_divide(total, "n_docs").alias("avg_length"))
+        found = row if found is None else found.union(row)
+    return found
+
+
 def term_vectors(spark: SparkSession, tables_dir: str, fields=("body",), stop_words=None,
                  stem: bool = True) -> DataFrame:
     """Each document's term-frequency map (summed over the fields) and total words."""
@@ -174,7 +187,7 @@ def write_submission(spark: SparkSession, tables_dir: str, run_name: str = "ferr
         F.format_string("%s Q0 %-20s %d %.4f %s", "query_id", "doc_name", F.col("rank") - 1, "score", F.lit(run_name)).alias("line"),
     )
     lines = persist_table(lines, f"{out_dir}/lines")
-    lines.orderBy(F.col("query_id"), "rank").select(F.col("line").alias("value")).coalesce(1).write.mode("overwrite").text(
+    lines.orderBy(F.col("query_id"), "rank").select(F.col("line").alias("value")).write.mode("overwrite").text(
         f"{out_dir}/submission"
     )
     return lines
@@ -202,16 +215,7 @@ def extract_page_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summarize_pages(spark: SparkSession, tables_dir: str, length: int = 200) -> DataFrame:
     """A short summary of each page: its leading text, or its title."""
-    t = extract_page_text(spark, tables_dir)
-    title_len = F.length("title")
-    rest = F.trim(F.when(F.col("body").startswith(F.col("title")), F.expr("substring(body, length(title) + 1)")).otherwise(F.col("body")))
-    head = F.trim(F.substring(rest, 1, length))
-    summary = (
-        F.when(title_len == 0, F.trim(F.substring("body", 1, length)))
-        .when((head == "") | rest.startswith(F.col("title")), F.col("title"))
-        .otherwise(head)
-    )
-    return t.select("record_id", summary.alias("summary"))
+    return extract_page_text(spark, tables_dir).select("record_id", summary(F.col("title"), F.col("body"), length).alias("summary"))
 
 
 # ---- upkeep --------------------------------------------------------------------------

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferret.context import local_copy, new_output_dir
+from ferret.context import local_copy, new_output_dir, persist_table
 from ferret.functions.text import Analyzer
 from ferret.operators import search as S
+from ferret.operators.document_store import document_store, with_fields
 from ferret.operators.index import DOC_KEY
-from ferret.plans.common import corpus_index, load
+from ferret.plans.common import corpus_index, load, table_identity
 from ferret.sources.trec import read_topics
 
 
@@ -164,6 +165,35 @@ def range_filter(spark: SparkSession, tables_dir: str, lower: str | None = "a",
     return hits.select("query_id", "rank", *DOC_KEY, "score")
 
 
+def list_search_results(spark: SparkSession, tables_dir: str, fields=("doc_name", "title", "summary"), model: str = "tfidf",
+                        k: int = S.DEFAULT_DEPTH, lengths: str = "exact", stop_words=None, stem: bool = True,
+                        out_dir: str | None = None, **model_params) -> DataFrame:
+    """Each topic's hits with the stored fields that a reader needs (doc_name, title, summary, body).
+
+    The hits are written first, so the stored text is looked up for them alone and choosing other
+    fields changes neither hits nor order.
+    """
+    out_dir = out_dir or new_output_dir(spark, "list_search_results")
+    hits = _ranked(spark, tables_dir, S.model_named(model, **model_params), k, lengths, stop_words, stem)
+    hits = persist_table(hits.drop("doc_name"), f"{out_dir}/hits")
+    store = document_store(spark, load(spark, tables_dir, "corpus_files"), table_identity(spark, tables_dir, "corpus_files"))
+    return with_fields(hits, store, tuple(fields)).select("query_id", "rank", *DOC_KEY, "score", *fields)
+
+
+def search_with_set_lengths(spark: SparkSession, tables_dir: str, set_lengths: DataFrame, k: int = S.DEFAULT_DEPTH,
+                            k1: float = 1.6, b: float = 0.5, lengths: str = "exact", stop_words=None,
+                            stem: bool = True) -> DataFrame:
+    """BM25 search in which chosen documents have a length set by the caller.
+
+    ``set_lengths`` (path, record_no, length) is laid over the saved index while it is read: a smaller
+    length favours a document, a greater one holds it back.  The index itself and its averages stay as they are.
+    """
+    analyzer = Analyzer.of(stop_words, stem)
+    index = corpus_index(spark, tables_dir, analyzer)
+    _, terms = topics_and_terms(spark, tables_dir, analyzer)
+    return S.search(index, terms, S.bm25(k1, b), k, lengths, set_lengths=set_lengths)
+
+
 def lookup_terms(spark: SparkSession, tables_dir: str, terms=None, start: str | None = None, n: int | None = None,
                  stop_words=None, stem: bool = True) -> DataFrame:
     """Postings of given terms, or an ordered lexicon scan from a start term.
