@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferret.context import new_output_dir, persist_table
+from ferret.context import new_output_dir
+from ferret.llm.scratch import write_table
 
 # A chunk ends at the first sentence or line end after MIN characters, at MAX at the latest.
 MIN_CHUNK, MAX_CHUNK = 1024, 16384
@@ -68,7 +69,7 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", carry
         F.struct(*[docs[c] for c in carry] or [F.lit(None).alias("none")]).alias("row"),
         docs[key].alias("key"), fold_ascii(docs[text]).alias("folded"),
     )
-    recipes = persist_table(
+    recipes = write_table(
         folded.select(
             "row", "key", F.monotonically_increasing_id().alias("row_no"),
             F.transform(content_chunks(F.col("folded")), identifier).alias("recipe"),
@@ -77,7 +78,7 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", carry
         new_output_dir(spark, "chunk_recipes"),
     )
     # Partial aggregation leaves one row per group and task, whatever the size of a group.
-    groups = persist_table(
+    groups = write_table(
         recipes.groupBy("recipe").agg(
             F.max("key").alias("keep_id"),
             F.max_by("row_no", F.coalesce("key", F.lit(-(2**63)))).alias("keep_row"),
@@ -96,5 +97,13 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", carry
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without exact copies: of each group of equal texts the row with the largest key."""
-    return group_copies(docs, key, text, tuple(docs.columns)).where("kept").select("row.*")
+    """The documents without exact copies: of each group of equal texts the row with the largest key.
+
+    Groups are formed and decided without the texts, which move once, to meet the decisions.  That
+    join is the same at every size.  Of rows that agree in key and text, an arbitrary one stays.
+    """
+    kept = group_copies(docs, key, text).where("kept").select(F.col(key).alias("_key"), F.col("text_sha256").alias("_digest"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), docs[key].alias("key"), digest(fold_ascii(docs[text])).alias("digest"))
+    stay = rows.join(kept.hint("merge"), (F.col("digest") == F.col("_digest")) & F.col("key").eqNullSafe(F.col("_key")), "left_semi")
+    first = Window.partitionBy("digest", "key").orderBy("digest")
+    return stay.withColumn("copy", F.row_number().over(first)).where("copy = 1").select("row.*")

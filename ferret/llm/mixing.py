@@ -20,7 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferret.context import new_output_dir, persist_table
+from ferret.context import new_output_dir
+from ferret.llm.scratch import write_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -109,15 +110,15 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     the seed alone, so reruns agree; null keys are allowed.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    queue = persist_table(queue_of(docs, key, text, source, (), seed), new_output_dir(spark, "mixing_queue"))
-    targets = persist_table(source_targets(queue, weights), new_output_dir(spark, "mixing_targets"))
+    queue = write_table(queue_of(docs, key, text, source, (), seed), new_output_dir(spark, "mixing_queue"))
+    targets = write_table(source_targets(queue, weights), new_output_dir(spark, "mixing_targets"))
     rows, budget = queue.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     # About as many buckets per source as rows per bucket, so neither grows with the table's size alone.
     bits = max(4, math.ceil(math.log2(rows + 1) / 2))
     bucket = F.shiftright(F.col("place"), 64 - bits)
     sums = queue.join(targets, queue.source.eqNullSafe(targets.source)).groupBy("source_no", bucket.alias("bucket")).agg(F.sum("size").alias("size"))
     earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = persist_table(
+    starts = write_table(
         sums.select("source_no", "bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start")),
         new_output_dir(spark, "mixing_starts"),
     )

@@ -30,9 +30,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferret.context import new_output_dir, persist_table, ship_package
+from ferret.context import new_output_dir, ship_package
 from ferret.llm.components import connected_components
-from ferret.llm.scratch import scratch_tables
+from ferret.llm.scratch import scratch_tables, write_table
 from ferret.llm.shingles import mix64, shingle_sets
 
 SKETCH = 64  # retained values that are listed
@@ -133,7 +133,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     spark = docs.sparkSession
     ship_package(spark)
     with scratch_tables(spark) as keep:
-        return persist_table(group_documents(docs, key, text, width, percent, keep), new_output_dir(spark, "near_duplicates"))
+        return write_table(group_documents(docs, key, text, width, percent, keep), new_output_dir(spark, "near_duplicates"))
 
 
 def group_documents(docs: DataFrame, key: str, text: str, width: int, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ Unit vectors whose cosine reaches the threshold lie within a distance d.  Vector
 kept in the list of their nearest coarse centroid.  The plane between two centroids
 separates a linked pair that falls into two lists, so one of the two lies within d / 2
 of it: a vector that probes every list whose plane is that close, or is probed in turn,
-meets all its partners.  Within a list, table lookups give the distance between a vector
+meets all its partners.  The nearest few of these lists hold nearly all of them.  Within a list, table lookups give the distance between a vector
 and the quantised members; with each member's stored quantisation error this bounds the
 true distance from below, so no partner is dropped before the exact cosine decides.
 
@@ -23,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferret.context import new_output_dir, persist_table, ship_package
+from ferret.context import new_output_dir, ship_package
 from ferret.llm.components import connected_components
+from ferret.llm.scratch import write_table
 
 LIST_SIZE = 256  # vectors per list aimed at
 MAX_LISTS = 4096
 SAMPLE = 65536  # vectors that codebooks are fitted on, at most
 SUBSPACE, CODES = 4, 64  # dimensions of a subspace, codes in it
+PROBES = 8  # lists that a vector probes besides its own, the nearest ones
 BLOCK = 4096  # members or probing vectors of a list that one task compares
 
 
@@ -88,8 +90,11 @@ def unit_vectors(column: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def index_rows(books: Codebooks, reach: float):
-    """Function that adds to each vector its list, the other lists it probes, its codes and their error."""
+def index_rows(books: Codebooks, reach: float, probes: int | None):
+    """Function that adds to each vector its list, the other lists it probes, its codes and their error.
+
+    Probed are the ``probes`` nearest of the lists that may hold a partner (null: all of them).
+    """
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         between = np.sqrt(squared_distances(books.centroids, books.centroids))
@@ -102,6 +107,8 @@ def index_rows(books: Codebooks, reach: float):
                 margin = squares - squares[np.arange(len(home)), home][:, None]
                 near = margin <= 2 * reach * between[home] + 1e-9
                 near[np.arange(len(home)), home] = False
+                if probes is not None and probes < squares.shape[1]:
+                    near &= squares <= np.partition(squares, probes, axis=1)[:, probes, None]
                 codes, errors = books.encode(vectors - books.centroids[home])
                 yield pd.DataFrame({
                     "vec_id": part["vec_id"].to_numpy(), "vector": [v.tobytes() for v in vectors], "home": home.astype(np.int32),
@@ -187,15 +194,15 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False)))
 
 
-def find_links(fit: DataFrame, rows: int, cosine: float) -> DataFrame:
+def find_links(fit: DataFrame, rows: int, cosine: float, probes: int | None) -> DataFrame:
     """(``vec_id``, ``connected``, ``n_links``) of the linked ones among ``rows`` usable vectors of one dimension."""
     spark = fit.sparkSession
-    keep = lambda df, name: persist_table(df, new_output_dir(spark, name))
+    keep = lambda df, name: write_table(df, new_output_dir(spark, name))
     lists = min(MAX_LISTS, math.ceil(rows / LIST_SIZE))
     sample = fit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(SAMPLE, 64 * max(lists, CODES))).select("embedding").toArrow()
     books = fit_codebooks(unit_vectors(pd.Series(sample["embedding"].to_pylist())), lists)
     encoded = keep(fit.mapInPandas(
-        index_rows(books, math.sqrt(2 - 2 * cosine) / 2),
+        index_rows(books, math.sqrt(2 - 2 * cosine) / 2, probes),
         "vec_id long, vector binary, home int, probes array<int>, codes binary, error double",
     ), "vector_codes")
     reached = F.explode(F.array_append("probes", F.col("home"))).alias("list")
@@ -213,13 +220,16 @@ def find_links(fit: DataFrame, rows: int, cosine: float) -> DataFrame:
         .groupBy("vec_id", "connected").agg(F.sum("links").alias("n_links")), "vector_links")
 
 
-def linked_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", cosine: float = 0.95) -> DataFrame:
+def linked_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", cosine: float = 0.95,
+                   probes: int | None = PROBES) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``cosine``.
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable over links, itself included) and ``kept`` (whether that
     is the vector itself).  Vectors link within their dimension; each that occurs gets an index of its
-    own.  Vectors that are null, zero, or hold null or non-finite components link with nothing, as do
+    own.  A vector looks for partners in its own list and the ``probes`` nearest others, which keeps the
+    work in proportion to the table; links to vectors in lists further off are missed.  With null it
+    searches every list that can hold a partner and misses none.  Vectors that are null, zero, or hold null or non-finite components link with nothing, as do
     rows without a key.  Keys are expected to be unique; rows that repeat one never link with each
     other.  An empty table gives an empty result.
     """
@@ -230,7 +240,7 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "em
     size = F.size("embedding")
     links = spark.createDataFrame([], "vec_id long, connected long, n_links long")
     for dimension, rows in fit.groupBy(size).count().where("count > 1").collect():
-        links = links.unionByName(find_links(fit.where(size == dimension), rows, cosine))
+        links = links.unionByName(find_links(fit.where(size == dimension), rows, cosine, probes))
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("connected").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     return (
