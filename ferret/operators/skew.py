@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 HOT_SHARE = 4
 
 
-def hot_keys(right: DataFrame, key: str) -> DataFrame:
-    """(key, salts) for the values of ``key`` that hold more than their share of ``right``."""
+def hot_keys(right: DataFrame, key: str, least: int = 1) -> DataFrame:
+    """(key, salts) for the values of ``key`` that hold more than their share of ``right``, and more than ``least`` rows."""
     spark = right.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = right.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = max(1, total // (HOT_SHARE * parts))
+    limit = max(least, total // (HOT_SHARE * parts))
     salts = F.least(F.ceil(F.col("_n") / F.lit(limit)), F.lit(parts)).cast("int")
     return counts.where(F.col("_n") > limit).select(key, salts.alias("_salts"))
 

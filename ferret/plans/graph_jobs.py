@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferret.context import new_output_dir, persist_table, write_text_file
+from ferret.context import new_output_dir, persist_table, work_root, write_text_file
 from ferret.functions.html import html_text
 from ferret.operators import graph as G
 from ferret.plans.common import load
@@ -97,16 +97,21 @@ def two_step_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.matrix_product(m, m)
 
 
+def _state_root(spark: SparkSession) -> str:
+    """Where rounds are kept by default, so that a job that was stopped goes on when it is run again."""
+    return f"{work_root(spark)}/pagerank"
+
+
 def pagerank(spark: SparkSession, tables_dir: str, rounds: int = G.MAX_ROUNDS, state_dir: str | None = None) -> DataFrame:
     """Unnormalised PageRank after a fixed number of rounds (dangling rank is lost)."""
-    state_dir = state_dir or new_output_dir(spark, "pagerank")
+    state_dir = state_dir or _state_root(spark)
     return G.pagerank(_graph(spark, tables_dir), state_dir, rounds).ranks
 
 
 def rank_convergence(spark: SparkSession, tables_dir: str, rounds: int = G.MAX_ROUNDS,
                      tolerance: float = G.TOLERANCE, state_dir: str | None = None) -> DataFrame:
     """Per round: the largest rank change, the total rank and whether it is within tolerance."""
-    state_dir = state_dir or new_output_dir(spark, "rank_convergence")
+    state_dir = state_dir or _state_root(spark)
     res = G.pagerank(_graph(spark, tables_dir), state_dir, rounds)
     return G.rank_history(spark, res, tolerance)
 
@@ -128,12 +133,12 @@ def pagerank_job(spark: SparkSession, tables_dir: str, tolerance: float = G.TOLE
                  out_dir: str | None = None) -> DataFrame:
     """Normalised PageRank of the adjacency graph, iterated to convergence, ranked best first.
 
-    Rounds are kept below ``state_dir``: rerunning with the same folder resumes
-    after the last completed round.  Writes ``score TAB node`` lines best first
+    Rounds are kept below ``state_dir``: running again over the same graph resumes
+    after the last completed block of rounds.  Writes ``score TAB node`` lines best first
     and a log of the rounds run and the final maximum change.
     """
     out_dir = out_dir or new_output_dir(spark, "pagerank_job")
-    state_dir = state_dir or f"{out_dir}/state"
+    state_dir = state_dir or _state_root(spark)
     res = G.pagerank(_graph(spark, tables_dir), state_dir, max_rounds, tolerance)
     ranks = persist_table(G.normalize_ranks(res.ranks), f"{out_dir}/ranked")
     _write_ranks(ranks, f"{out_dir}/ranks")
@@ -146,7 +151,7 @@ def pagerank_missing_mass_job(spark: SparkSession, tables_dir: str, rounds: int
                               state_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """PageRank spreading the rank of dangling nodes over all nodes, for a fixed number of rounds."""
     out_dir = out_dir or new_output_dir(spark, "pagerank_missing_mass_job")
-    state_dir = state_dir or f"{out_dir}/state"
+    state_dir = state_dir or _state_root(spark)
     res = G.pagerank(_graph(spark, tables_dir), state_dir, rounds, None, redistribute=True)
     ranks = persist_table(res.ranks, f"{out_dir}/scores")
     _write_ranks(G.normalize_ranks(ranks), f"{out_dir}/ranks")
@@ -163,7 +168,7 @@ def rank_crawled_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     listing = crawl_to_link_graph(spark, tables_dir, f"{out_dir}/graph")
     edges = listing.select(F.col("url").alias("src"), F.explode("out_links").alias("dst"))
     graph = Graph(listing.select(F.col("url").alias("node")), edges)
-    ranks = G.normalize_ranks(G.pagerank(graph, f"{out_dir}/state", G.MAX_ROUNDS, G.TOLERANCE).ranks)
+    ranks = G.normalize_ranks(G.pagerank(graph, _state_root(spark), G.MAX_ROUNDS, G.TOLERANCE).ranks)
     ranks = persist_table(ranks, f"{out_dir}/ranked")
     _write_ranks(ranks, f"{out_dir}/ranks")
     responses = read_web_responses(load(spark, tables_dir, "crawl_records"), carry=("warc_date",)).where(F.col("url").isNotNull())

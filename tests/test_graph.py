@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ferret.context import list_dirs
 from ferret.operators import graph as G
+from ferret.plans import graph_jobs
 from ferret.sources.adjacency import read_adjacency
 
 FIXTURE = ["a\tb\tc", "b\tc\td", "c\ta", "e\te\tc"]
@@ -144,3 +146,56 @@ def test_tolerance_stop_inside_a_block(graph, tmp_path):
     a = {r["node"]: r["score"] for r in res.ranks.collect()}
     b = {r["node"]: r["score"] for r in fixed.ranks.collect()}
     assert a == pytest.approx(b, abs=1e-15)
+
+
+def _surfer(edges, rounds):
+    """Plain PageRank over a list of (source, target) links."""
+    nodes = {v for e in edges for v in e}
+    out = {v: [d for s, d in edges if s == v] for v in nodes}
+    r = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(rounds):
+        nxt = dict.fromkeys(nodes, 0.15 / len(nodes))
+        for s, targets in out.items():
+            for d in targets:
+                nxt[d] += 0.85 * r[s] / len(targets)
+        r = nxt
+    return r
+
+
+def _as_graph(spark, edges):
+    table = spark.createDataFrame(edges, "src string, dst string").withColumn("seq", F.lit(1))
+    return G.Graph(spark.createDataFrame([(v,) for v in {v for e in edges for v in e}], "node string"), table)
+
+
+def test_links_of_a_hub_are_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(G, "HUB_LINKS", 50)
+    # Nine tenths of all links leave one node.
+    edges = [("hub", f"n{i}") for i in range(900)] + [(f"n{i}", "hub" if i % 2 else f"n{i // 2}") for i in range(100)]
+    for redistribute in (False, True):
+        res = G.pagerank(_as_graph(spark, edges), str(tmp_path / "s"), 6, redistribute=redistribute, block=4)
+        got = {r["node"]: r["score"] for r in res.ranks.collect()}
+        if redistribute:
+            assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
+        else:
+            assert got == pytest.approx(_surfer(edges, 6), abs=1e-15)
+    hubs = G.hot_keys(G._self_edges(_as_graph(spark, edges)), "src", 50).collect()
+    assert [(h["src"], h["_salts"]) for h in hubs] == [("hub", 8)]
+
+
+def test_state_belongs_to_its_graph_and_rounds(spark, tmp_path):
+    one, other = [("a", "b"), ("b", "a"), ("b", "c")], [("a", "b"), ("b", "a"), ("a", "c")]
+    state = str(tmp_path / "shared")
+    for edges, rounds in ((one, 12), (other, 12), (one, 3), (one, 20)):
+        res = G.pagerank(_as_graph(spark, edges), state, rounds)
+        assert res.rounds == rounds
+        assert {r["node"]: r["score"] for r in res.ranks.collect()} == pytest.approx(_surfer(edges, rounds), abs=1e-15)
+
+
+def test_job_resumes_by_default(spark, tmp_path):
+    lines = [("f", 1, "1\t2\t3"), ("f", 2, "2\t1"), ("f", 3, "3\t1\t77")]
+    spark.createDataFrame(lines, "path string, line_no long, line string").write.parquet(f"{tmp_path}/graph_lines.parquet")
+    first = {r["node"]: r["score"] for r in graph_jobs.pagerank_job(spark, str(tmp_path)).collect()}
+    root = graph_jobs._state_root(spark)
+    kept = {name: list_dirs(spark, f"{root}/{name}") for name in list_dirs(spark, root)}
+    again = {r["node"]: r["score"] for r in graph_jobs.pagerank_job(spark, str(tmp_path)).collect()}
+    assert again == first and kept == {name: list_dirs(spark, f"{root}/{name}") for name in list_dirs(spark, root)}
