@@ -6,8 +6,9 @@ highest total score in which everything below a dropped node is dropped too.
 
 The model learns from pages that mark their article and their boilerplate with the
 elements made for it.  Each is also rewritten: with lists, quotes and tables in the article
-and comments, notices, forms and asides around its end; with plain elements and telling
-attributes only; and with all marks hidden, so that text and link statistics count too.
+and comments, notices, forms and asides around its end, links and a closing line straight in
+the body; with plain elements and telling attributes only; and with all marks hidden, so that
+text and link statistics count too.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ TRAINING_PAGES = 600  # pages that the trees are fitted on, at most
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("script style template noscript svg iframe object head title select textarea button".split())
 RAW = frozenset("script style textarea title".split())
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())  # anything else ends an open head
 BLOCKS = frozenset(
     "html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul caption".split())
@@ -49,13 +51,17 @@ FEATURES = 17
 
 
 class Page:
-    """Block-level nodes of a page in order of their start, and its text runs."""
+    """Block-level nodes of a page in order of their start, and its text runs.
+
+    Text that lies in the body itself makes paragraphs of its own, which can be dropped like others.
+    """
 
     def __init__(self, source: str):
         self.tags, self.parents, self.names = ["html"], [-1], [""]
         self.text, self.linked, self.pieces = [0], [0], [0]
         self.runs: list[tuple[int, int, str]] = []  # node, block, text
         self.block = 0
+        self.loose: tuple[int, int] = (-1, 0)  # block and node of the last paragraph made for text in the body itself
         self.read(source)
 
     def read(self, source: str) -> None:
@@ -67,6 +73,11 @@ class Page:
             name = (match[2] or "").lower()
             if not name:
                 continue
+            if name == "br":
+                self.add_text(" ", open_tags, links)
+                continue
+            if open_tags[-1][0] == "head" and name not in IN_HEAD and not match[1]:
+                del open_tags[-1]
             if match[1]:
                 depth = next((d for d in range(len(open_tags) - 1, 0, -1) if open_tags[d][0] == name), 0)
                 if depth:
@@ -94,20 +105,31 @@ class Page:
                 continue
             node = open_tags[-1][1]
             if name in BLOCKS and name not in ("html", "body"):
-                self.tags.append(name)
-                self.parents.append(node)
-                self.names.append(" ".join(filter(None, (x for found in NAMES.findall(match[3]) for x in found))))
-                for counts in (self.text, self.linked, self.pieces):
-                    counts.append(0)
-                node = len(self.tags) - 1
+                node = self.add_node(name, node, " ".join(filter(None, (x for found in NAMES.findall(match[3]) for x in found))))
             links += name == "a"
             open_tags.append((name, node))
         self.add_text(source[at:], open_tags, links)
 
+    def add_node(self, tag: str, parent: int, names: str) -> int:
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.names.append(names)
+        for counts in (self.text, self.linked, self.pieces):
+            counts.append(0)
+        return len(self.tags) - 1
+
     def add_text(self, text: str, open_tags: list[tuple[str, int]], links: int) -> None:
+        if open_tags[-1][0] == "head" and text and not text.isspace():
+            del open_tags[-1]
         if not text or any(tag in HIDDEN for tag, _ in open_tags):
             return
         node = open_tags[-1][1]
+        if node == 0:
+            if self.loose[0] != self.block:
+                if text.isspace():
+                    return
+                self.loose = self.block, self.add_node("p", 0, "")
+            node = self.loose[1]
         self.runs.append((node, self.block, text))
         size = len(text) if not text.isspace() else 0
         self.text[node] += size
@@ -185,6 +207,9 @@ def rewritten(source: str) -> list[str]:
         f'<div class="notice"><p>{a}</p></div><aside><p>{b}</p><ul><li><a href="/">{a[:30]}</a></li></ul></aside><form><p>{c[:60]}</p></form>'
         f'<section id="comments"><h3>{a[:20]}</h3><div class="comment"><p>{c}</p><p>{b}</p></div></section>')
     rich = re.sub(r"</(article|main)>", lambda end: f"{article}{around}{end[0]}{around}", source, count=1, flags=re.I)
+    links = " | ".join(f'<a href="/">{words[:15]}</a>' for words in (a, b, c))
+    rich = re.sub(r"<body\b[^>]*>", lambda start: f"{start[0]}{links}", rich, count=1, flags=re.I)
+    rich = re.sub(r"</body>", lambda end: f"{c[:40]}{end[0]}", rich, count=1, flags=re.I)
     plain = rich
     for tag, name in (("article", "content"), ("main", "content"), ("nav", "menu"), ("footer", "footer"), ("header", "header"), ("aside", "sidebar")):
         plain = re.sub(rf"<{tag}\b", f'<div class="{name}"', plain, flags=re.I)

@@ -4,9 +4,10 @@ Unit vectors whose cosine reaches the threshold lie within a distance d.  Vector
 kept in the list of their nearest coarse centroid.  The plane between two centroids
 separates a linked pair that falls into two lists, so one of the two lies within d / 2
 of it: a vector that probes every list whose plane is that close, or is probed in turn,
-meets all its partners.  The nearest few of these lists hold nearly all of them.  Within a list, table lookups give the distance between a vector
-and the quantised members; with each member's stored quantisation error this bounds the
-true distance from below, so no partner is dropped before the exact cosine decides.
+meets all its partners.  The nearest few of these lists hold nearly all of them.  Within a
+list, table lookups give the distance between a vector and the quantised members; with each
+member's stored quantisation error this bounds the true distance from below, so no partner
+is dropped before the exact cosine decides.
 
 Codebooks come from a bounded sample; every vector is indexed and searched.
 """
@@ -87,6 +88,8 @@ def fit_codebooks(sample: np.ndarray, lists: int) -> Codebooks:
 
 def unit_vectors(column: pd.Series) -> np.ndarray:
     vectors = np.array(column.tolist(), np.float64)
+    # Scaled by a power of two first, which is exact, so that squares of extreme components stay within range.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
