@@ -6,7 +6,8 @@ advance in proportion to their targets.  Half of the document's own words count:
 document at the end of a source's share is then taken exactly if that brings the source
 closer to its target.  Documents of all
 sources are taken by finish time until the total budget is spent; a source with a
-target above its own size is read again, up to ``MAX_REPEATS`` times.
+target above its own size is read again, up to ``MAX_REPEATS`` times.  Where a long document
+at the cut still leaves a small source off its target, single readings are added or taken back.
 
 Running sums do not need a source in one task: shuffled documents fall into
 buckets of a source, whose sums give every bucket its start, and rows are summed
@@ -26,6 +27,8 @@ from ferret.llm.scratch import write_table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+TOLERANCE = 0.01  # share of its target that a source may be off without correction
+CORRECTIONS = 4  # readings that are added to a source or taken back, at most
 
 
 def word_count(text: Column) -> Column:
@@ -100,6 +103,41 @@ def closing_time(timed: DataFrame, budget: int, steps: int) -> float:
     return full.step / steps if last is None else last
 
 
+def readings_taken(close: float) -> Column:
+    return F.size(F.filter("finish", lambda t: t <= F.lit(close)))
+
+
+def corrections(timed: DataFrame, close: float) -> DataFrame:
+    """Readings to add (``change`` 1) or take back (-1) where the cut leaves a source off its target.
+
+    Returns (source_no, place, size, change).  Each step changes one reading a source, of the document
+    whose size comes closest to what is missing or in excess.  Large sources are near their targets
+    anyway, so only the documents of small ones are looked at.  Rows that agree in key and size stay as they are.
+    """
+    spark = timed.sparkSession
+    keep = lambda df: write_table(df, new_output_dir(spark, "mixing_corrections"))
+    named = ["source_no", "place", "size"]
+    changes = spark.createDataFrame([], "source_no int, place long, size long, change int")
+    gap = F.first("target") - F.sum(F.col("taken") * F.col("size"))
+    counted = timed.withColumn("taken", readings_taken(close))
+    gaps = keep(counted.groupBy("source_no").agg(gap.alias("gap"), F.first("target").alias("target")).where(F.abs("gap") > TOLERANCE * F.col("target")))
+    if gaps.isEmpty():
+        return changes
+    near = keep(counted.where("size > 0").join(gaps.select("source_no"), "source_no").groupBy(*named).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("taken").alias("taken")).where("rows = 1"))
+    for _ in range(CORRECTIONS):
+        step = F.signum("gap").cast("int")
+        fitting = near.join(gaps, "source_no").where((F.col("taken") + step).between(0, MAX_REPEATS) & (F.col("size") < 2 * F.abs("gap")))
+        best = fitting.groupBy("source_no", "gap", "target").agg(F.min(F.struct(F.abs(F.abs("gap") - F.col("size")).alias("miss"), "place", "size")).alias("best"))
+        chosen = keep(best.select("source_no", "best.place", "best.size", step.alias("change"), (F.col("gap") - step * F.col("best.size")).alias("gap"), "target"))
+        if chosen.isEmpty():
+            break
+        changes = changes.union(chosen.select(changes.columns))
+        near = near.join(chosen.select(named), named, "left_anti")
+        gaps = chosen.select("source_no", "gap", "target").where(F.abs("gap") > TOLERANCE * F.col("target"))
+    return changes
+
+
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
         carry: tuple[str, ...] = (), weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
     """Every document with what the mix takes of it.
@@ -122,11 +160,13 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
         sums.select("source_no", "bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start")),
         new_output_dir(spark, "mixing_starts"),
     )
-    close = closing_time(finish_times(queue, targets, starts, bucket), budget, 2**bits)
-    whole = queue_of(docs, key, text, source, carry, seed) if carry else queue
-    timed = finish_times(whole, targets, starts, bucket)
-    taken = F.filter("finish", lambda t: t <= F.lit(close))
-    return timed.withColumn("finish", taken).select(
+    timed = write_table(finish_times(queue, targets, starts, bucket), new_output_dir(spark, "mixing_times"))
+    close = closing_time(timed, budget, 2**bits)
+    changes = corrections(timed, close)
+    if carry:
+        timed = finish_times(queue_of(docs, key, text, source, carry, seed), targets, starts, bucket)
+    count = readings_taken(close) + F.coalesce("change", F.lit(0))
+    return timed.join(changes, ["source_no", "place", "size"], "left").withColumn("finish", F.slice("finish", F.lit(1), count)).select(
         "row", F.col("key").alias(key), "size", "source_size", "target", "finish",
         (F.size("finish") * F.col("size")).cast("long").alias("taken"),
     )

@@ -72,6 +72,21 @@ def test_mix_meets_targets_within_a_document(spark):
     assert all(abs(taken[s] - t) <= 7 for s, (t, _) in targets.items())
 
 
+def test_mix_corrects_small_sources_with_long_documents(spark):
+    # Each source has documents longer than a tenth of its target, and a row that occurs twice.
+    rows = [(1000 * s + i, "w " * (4000 if i % 40 == 0 else 20 + i % 90), f"s{s}") for s in range(4) for i in range(200)]
+    docs = spark.createDataFrame(rows + rows[5:6], "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, carry=("source", "text")).collect()
+    taken, targets = {}, {}
+    for r in mixed:
+        assert r.taken == len(r.finish) * r.size <= 3 * r.size == 3 * len(r.row.text.split())
+        taken[r.row.source] = taken.get(r.row.source, 0) + r.taken
+        targets[r.row.source] = r.target
+    assert all(abs(taken[s] - t) <= 0.01 * t for s, t in targets.items())
+    assert {(r.doc_id, r.taken) for r in mixing.mix(docs).collect()} == {(r.doc_id, r.taken) for r in mixed}
+    assert mixing.mixed_documents(docs).count() == sum(len(r.finish) for r in mixed)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.group_copies(none).count() == near_dedup.near_duplicates(none).count() == mixing.mix(none).count() == 0
