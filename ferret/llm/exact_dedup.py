@@ -102,8 +102,10 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     Groups are formed and decided without the texts, which move once, to meet the decisions.  That
     join is the same at every size.  Of rows that agree in key and text, an arbitrary one stays.
     """
-    kept = group_copies(docs, key, text).where("kept").select(F.col(key).alias("_key"), F.col("text_sha256").alias("_digest"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), docs[key].alias("key"), digest(fold_ascii(docs[text])).alias("digest"))
-    stay = rows.join(kept.hint("merge"), (F.col("digest") == F.col("_digest")) & F.col("key").eqNullSafe(F.col("_key")), "left_semi")
+    # Keys are plain text here, null a blank, so that the join and the window share one shuffle.
+    named = lambda column: F.coalesce(column.cast("string"), F.lit(" ")).alias("key")
+    kept = group_copies(docs, key, text).where("kept").select(F.col("text_sha256").alias("digest"), named(F.col(key)))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), digest(fold_ascii(docs[text])).alias("digest"), named(docs[key]))
+    stay = rows.join(kept.hint("merge"), ["digest", "key"], "left_semi")
     first = Window.partitionBy("digest", "key").orderBy("digest")
     return stay.withColumn("copy", F.row_number().over(first)).where("copy = 1").select("row.*")
