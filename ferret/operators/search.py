@@ -164,11 +164,12 @@ def known_query_terms(index: Index, query_terms: DataFrame, fld: str = "body") -
     lex = index.field_lexicon(fld).where(F.col("term").isin(terms)) if terms else index.field_lexicon(fld).limit(0)
     lex_rows = {r["term"]: (r["df"], r["ctf"]) for r in lex.select("term", "df", "ctf").collect()}
     known_rows = [
-        (r["query_id"], r["term"], int(r["qtf"]), int(lex_rows[r["term"]][0]), int(lex_rows[r["term"]][1]))
+        (r["query_id"], r["term"], r["qtf"], int(lex_rows[r["term"]][0]), int(lex_rows[r["term"]][1]))
         for r in rows
         if r["term"] in lex_rows
     ]
-    known = spark.createDataFrame(known_rows, "query_id string, term string, qtf int, df long, ctf long")
+    weight = query_terms.schema["qtf"].dataType.simpleString()  # a count, or a real number in weighted queries
+    known = spark.createDataFrame(known_rows, f"query_id string, term string, qtf {weight}, df long, ctf long")
     return known, sorted(lex_rows), len({r[0] for r in known_rows})
 
 

@@ -9,6 +9,7 @@ from ferret.context import local_copy, new_output_dir, persist_table
 from ferret.functions.text import Analyzer
 from ferret.operators import search as S
 from ferret.operators.document_store import document_store, with_fields
+from ferret.operators.feedback import expanded_query, feedback_terms
 from ferret.operators.index import DOC_KEY
 from ferret.plans.common import corpus_index, load, table_identity
 from ferret.sources.trec import read_topics
@@ -49,6 +50,21 @@ def dirichlet_top_k(spark: SparkSession, tables_dir: str, k: int = S.DEFAULT_DEP
     return _ranked(spark, tables_dir, S.dirichlet(mu), k, lengths, stop_words, stem)
 
 
+def search_with_feedback(spark: SparkSession, tables_dir: str, fb_docs: int = 10, fb_terms: int = 10, mix: float = 0.5,
+                         k: int = S.DEFAULT_DEPTH, mu: float = 1000.0, lengths: str = "exact", stop_words=None, stem: bool = True) -> DataFrame:
+    """Search again with telling words of each topic's first hits, to find documents that word the topic differently.
+
+    The ``fb_terms`` best words of the ``fb_docs`` best hits take the share ``mix`` of the new query; 0 leaves the ranking as it is.
+    """
+    analyzer = Analyzer.of(stop_words, stem)
+    index = corpus_index(spark, tables_dir, analyzer)
+    _, terms = topics_and_terms(spark, tables_dir, analyzer)
+    first = persist_table(S.search(index, terms, S.dirichlet(mu), fb_docs, lengths), new_output_dir(spark, "first_hits"))
+    query = expanded_query(index, terms, feedback_terms(index, first, fb_terms, lengths), mix)
+    answered = query.join(first.select("query_id").distinct(), "query_id", "left_semi")
+    return S.search(index, local_copy(answered), S.dirichlet(mu), k, lengths)
+
+
 def jelinek_mercer_top_k(spark: SparkSession, tables_dir: str, k: int = S.DEFAULT_DEPTH, lam: float = 0.1,
                          lengths: str = "exact", stop_words=None, stem: bool = True) -> DataFrame:
     """Best k documents per topic under the Jelinek-Mercer smoothed language model."""

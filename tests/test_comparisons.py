@@ -6,7 +6,7 @@ import datetime
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from sample_files import topic_file, trec_file
 
 from ferret.functions.statistics import two_sided_t
+from ferret.functions.text import Analyzer
 from ferret.operators import evaluate as E
 from ferret.operators import learning
-from ferret.plans import eval_jobs, experiment_jobs
+from ferret.plans import eval_jobs, experiment_jobs, search_jobs
+from ferret.plans.common import corpus_index
 
 
 def student_tail(t, n):
@@ -97,6 +99,56 @@ def submitted(runs, finite=True):
     return found
 
 
+@pytest.fixture(scope="module")
+def worded(spark, tmp_path_factory):
+    """A made-up collection of a few common and many rare words, and topics."""
+    rng = random.Random(6)
+    folder = str(tmp_path_factory.mktemp("worded"))
+    rare = [f"q{a}{b}" for a in "bcdfghjk" for b in "bcdfgh"]
+    docs = [(f"D{i}", " ".join(rng.choice(["cat", "dog", "bird", "fish", "frog", *rng.sample(rare, 4)]) for _ in range(rng.randrange(3, 30)))) for i in range(60)]
+    corpus = spark.createDataFrame([("c/1", datetime.datetime(2024, 1, 1), trec_file(docs))], "path string, modified_at timestamp, content string")
+    corpus.write.parquet(f"{folder}/corpus_files.parquet")
+    topics = [("1", "cat"), ("2", "Dog fish"), ("3", "frog unheard"), ("4", "unheard"), ("5", "bird cat")]
+    spark.createDataFrame([("t/1", topic_file(topics))], "path string, content string").write.parquet(f"{folder}/topic_files.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("mix", [0.0, 0.5, 1.0])
+def test_search_with_feedback(spark, worded, mix):
+    index = corpus_index(spark, worded, Analyzer())
+    docs = {r.doc_name: (r.n_tokens, {t.term: t.tf for t in r.terms}) for r in index.documents.collect()}
+    total, df, ctf = sum(n for n, _ in docs.values()), Counter(), Counter()
+    for _, terms in docs.values():
+        df.update(terms.keys())
+        ctf.update(terms)
+
+    def rank(query):
+        score = lambda n, terms: sum(w * math.log((terms.get(t, 0) + 1000 * ctf[t] / total) / (n + 1000)) for t, w in query.items())
+        return {name: score(n, terms) for name, (n, terms) in docs.items() if terms.keys() & query.keys()}
+
+    found = defaultdict(dict)
+    for r in search_jobs.search_with_feedback(spark, worded, fb_docs=5, fb_terms=3, mix=mix).collect():
+        found[r.query_id][r.doc_name] = r.score
+    topics = {"1": ["cat"], "2": ["dog", "fish"], "3": ["frog"], "5": ["bird", "cat"]}
+    assert set(found) == set(topics)
+    hits = defaultdict(dict)
+    for r in search_jobs.dirichlet_top_k(spark, worded, k=5).collect():
+        hits[r.query_id][r.doc_name] = r.score
+    for topic, words in topics.items():
+        first = hits[topic]
+        likelihood, feedback = sum(map(math.exp, first.values())), Counter()
+        for name, score in first.items():
+            for term, tf in docs[name][1].items():
+                if df[term] <= len(docs) / 10:
+                    feedback[term] += math.exp(score) / likelihood * tf / docs[name][0]
+        best = sorted(feedback.items(), key=lambda x: (-round(x[1], 9), x[0]))[:3]
+        assert len(best) == 3
+        query = Counter({w: (1 - mix) / len(words) for w in words})
+        for term, value in best:
+            query[term] += mix * value / sum(v for _, v in best)
+        assert found[topic] == pytest.approx(rank({t: w for t, w in query.items() if w > 0}))
+
+
 def test_fused_run(spark, tables, out_dir):
     folder, _, judged, runs = tables
     sums = defaultdict(lambda: defaultdict(float))
