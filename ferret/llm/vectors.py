@@ -34,6 +34,7 @@ SAMPLE = 65536  # vectors that codebooks are fitted on, at most
 SUBSPACE, CODES = 4, 64  # dimensions of a subspace, codes in it
 PROBES = 8  # lists that a vector probes besides its own, the nearest ones
 BLOCK = 4096  # members or probing vectors of a list that one task compares
+DISTANCES = 1 << 21  # distances held at once while looking for nearest centres
 
 
 @dataclass
@@ -57,11 +58,19 @@ class Codebooks:
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * (a @ b.T), 0)
+    products = a @ b.T
+    products *= 2
+    np.subtract((a * a).sum(1)[:, None] + (b * b).sum(1), products, out=products)
+    return np.maximum(products, 0, out=products)
 
 
 def nearest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return squared_distances(a, b).argmin(1)
+    """Index of the nearest row of b for each row of a; holds the distances of a few rows at a time."""
+    step = max(1, DISTANCES // max(1, len(b)))
+    found = np.empty(len(a), np.int64)
+    for at in range(0, len(a), step):
+        found[at : at + step] = squared_distances(a[at : at + step], b).argmin(1)
+    return found
 
 
 def k_means(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -102,8 +111,8 @@ def index_rows(books: Codebooks, reach: float, probes: int | None):
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         between = np.sqrt(squared_distances(books.centroids, books.centroids))
         for frame in frames:
-            for at in range(0, len(frame), 2048):
-                part = frame.iloc[at : at + 2048]
+            for at in range(0, len(frame), 512):
+                part = frame.iloc[at : at + 512]
                 vectors = unit_vectors(part["embedding"])
                 squares = squared_distances(vectors, books.centroids)
                 home = squares.argmin(1)
@@ -203,7 +212,7 @@ def find_links(fit: DataFrame, rows: int, cosine: float, probes: int | None) ->
     keep = lambda df, name: write_table(df, new_output_dir(spark, name))
     lists = min(MAX_LISTS, math.ceil(rows / LIST_SIZE))
     sample = fit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(SAMPLE, 64 * max(lists, CODES))).select("embedding").toArrow()
-    books = fit_codebooks(unit_vectors(pd.Series(sample["embedding"].to_pylist())), lists)
+    books = fit_codebooks(unit_vectors(sample["embedding"].to_pandas()), lists)
     encoded = keep(fit.mapInPandas(
         index_rows(books, math.sqrt(2 - 2 * cosine) / 2, probes),
         "vec_id long, vector binary, home int, probes array<int>, codes binary, error double",

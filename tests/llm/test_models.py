@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -66,6 +67,16 @@ def test_vectors_match_brute_force(spark):
     assert found == {i: int(n) for i, n in enumerate(links.sum(1))} | dict.fromkeys(range(900, 905), 0)
 
 
+def test_nearest_centres_hold_few_distances_at_once():
+    rows, centres = np.random.default_rng(3).normal(size=(20_000, 8)), np.random.default_rng(4).normal(size=(2_000, 8))
+    tracemalloc.start()
+    found = vectors.nearest(rows, centres)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all distances together take 320 MB
+    assert (found[-50:] == ((rows[-50:, None] - centres) ** 2).sum(2).argmin(1)).all()
+
+
 def test_vectors_of_extreme_components_link(spark):
     rows = [(1, [1e-200, 2e-200]), (2, [1e200, 2e200]), (3, [1.0, 2.0]), (4, [5e-324, 0.0]), (5, [1e308, 1e-308]), (6, [-1e308, 0.0])]
     found = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
