@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferret.context import new_output_dir
-from ferret.llm.scratch import scratch_tables, write_table
+from ferret.scratch import scratch_tables, write_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferret.context import new_output_dir
-from ferret.llm.scratch import write_table
+from ferret.scratch import write_table
 
 # A chunk ends at the first sentence or line end after MIN characters, at MAX at the latest.
 MIN_CHUNK, MAX_CHUNK = 1024, 16384

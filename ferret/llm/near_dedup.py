@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ferret.context import new_output_dir, ship_package
 from ferret.llm.components import connected_components
-from ferret.llm.scratch import scratch_tables, write_table
+from ferret.scratch import scratch_tables, write_table
 from ferret.llm.shingles import mix64, shingle_sets
 
 SKETCH = 64  # retained values that are listed

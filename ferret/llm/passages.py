@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ferret.context import new_output_dir, ship_package
-from ferret.llm.scratch import scratch_tables, write_table
+from ferret.scratch import scratch_tables, write_table
 from ferret.llm.shingles import CASED_BYTE_HASH, mix64, powers, text_slices, word_hashes
 from ferret.operators.skew import HOT_SHARE, salted_join
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ferret.context import new_output_dir, ship_package
-from ferret.llm.scratch import write_table
+from ferret.scratch import write_table
 from ferret.operators.ordering import global_positions
 
 # Letters and digits of ASCII and all bytes beyond it make words; A-Z are lower-cased, everything else delimits.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from ferret.context import new_output_dir, ship_package
-from ferret.llm.scratch import scratch_tables, write_table
+from ferret.scratch import scratch_tables, write_table
 
 PARTS, ENTRIES, ROUNDS, SCALE = 4, 256, 4, 1024
 LARGEST = 1 << 26  # integer components are held within this, so that squared distances fit into 64 bits

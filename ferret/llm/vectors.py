@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ferret.context import new_output_dir, ship_package
 from ferret.llm.components import connected_components
-from ferret.llm.scratch import write_table
+from ferret.scratch import write_table
 
 LIST_SIZE = 256  # vectors per list aimed at
 MAX_LISTS = 4096

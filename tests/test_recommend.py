@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 import pytest
 
@@ -49,6 +50,20 @@ def test_predictions(ratings, spark):
     assert u[(9, 1)] is None and i[(9, 1)] is None
 
 
+@pytest.mark.parametrize("predict", [R.predict_user_knn, R.predict_item_knn])
+def test_trying_neighbours_in_ranges_misses_none(spark, monkeypatch, predict):
+    monkeypatch.setattr(R, "FIRST_TRIED", 2)
+    draw = random.Random(5)
+    rows = [(u, i, draw.randint(1, 5) / 1.0) for u in range(1, 41) for i in range(1, 13) if draw.random() < (0.9 if i == 1 else 0.2)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    requests = spark.createDataFrame([(u, i) for u in range(1, 43, 2) for i in range(1, 14, 3)], "user_id long, item_id long")
+    got = {(r.user_id, r.item_id): (r.prediction, r.used) for r in predict(ratings, requests, k=2).collect()}
+    want = {(r.user_id, r.item_id): (r.prediction, r.used) for r in predict(ratings, requests, k=2, most_items=True).collect()}
+    assert got.keys() == want.keys() and max(used for _, used in got.values()) == 2
+    for key, (prediction, used) in want.items():
+        assert got[key][1] == used and got[key][0] == (prediction if prediction is None else pytest.approx(prediction, abs=1e-9))
+
+
 def test_recommend_lists_unrated_items(ratings, spark):
     users = spark.createDataFrame([(1,), (9,)], "user_id long")
     rows = R.recommend(ratings, users, None, "user").orderBy("position").collect()
