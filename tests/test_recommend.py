@@ -50,9 +50,11 @@ def test_predictions(ratings, spark):
     assert u[(9, 1)] is None and i[(9, 1)] is None
 
 
+@pytest.mark.parametrize("last", [2, 1024])
 @pytest.mark.parametrize("predict", [R.predict_user_knn, R.predict_item_knn])
-def test_trying_neighbours_in_ranges_misses_none(spark, monkeypatch, predict):
+def test_trying_neighbours_in_ranges_misses_none(spark, monkeypatch, predict, last):
     monkeypatch.setattr(R, "FIRST_TRIED", 2)
+    monkeypatch.setattr(R, "LAST_TRIED", last)
     draw = random.Random(5)
     rows = [(u, i, draw.randint(1, 5) / 1.0) for u in range(1, 41) for i in range(1, 13) if draw.random() < (0.9 if i == 1 else 0.2)]
     ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
