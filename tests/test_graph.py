@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ferret.context import list_dirs
+from ferret.context import list_dirs, session_settings
 from ferret.operators import graph as G
 from ferret.plans import graph_jobs
 from ferret.sources.adjacency import read_adjacency
@@ -199,3 +199,21 @@ def test_job_resumes_by_default(spark, tmp_path):
     kept = {name: list_dirs(spark, f"{root}/{name}") for name in list_dirs(spark, root)}
     again = {r["node"]: r["score"] for r in graph_jobs.pagerank_job(spark, str(tmp_path)).collect()}
     assert again == first and kept == {name: list_dirs(spark, f"{root}/{name}") for name in list_dirs(spark, root)}
+
+
+def test_rounds_of_a_small_graph_start_few_tasks(spark, tmp_path):
+    def tasks(rounds):
+        spark.sparkContext.setJobGroup(f"rounds-{rounds}", "PageRank of a small graph")
+        G.pagerank(_as_graph(spark, [("a", "b"), ("b", "a"), ("b", "c")]), str(tmp_path / f"{rounds}"), rounds, redistribute=True)
+        tracker = spark.sparkContext.statusTracker()
+        stages = {s for job in tracker.getJobIdsForGroup(f"rounds-{rounds}") for s in tracker.getJobInfo(job).stageIds}
+        return sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert tasks(7) - tasks(2) < 5 * 40
+
+
+def test_redistributing_rounds_stop_at_the_tolerance(graph, tmp_path):
+    res = G.pagerank(graph, str(tmp_path / "s"), 75, 1e-3, redistribute=True)
+    assert res.rounds < 75 and res.history[-1]["max_delta"] <= 1e-3 < res.history[-2]["max_delta"]
+    assert {r["node"]: r["score"] for r in res.ranks.collect()} == pytest.approx(_brute_force_redistributed(res.rounds), abs=1e-15)
