@@ -4,7 +4,7 @@ Every partition runs its own in-memory DuckDB.  A text is split by the vocabular
 pattern; each distinct word becomes one row per byte, and a recursive query joins
 neighbouring tokens with the merge table and contracts, word by word, the leftmost pair
 of the lowest rank until no pair merges.  Decoding joins ids with the vocabulary and
-concatenates the pieces of a text in order.
+puts the pieces of a text in order.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ with recursive step(word, pos, token, live) as (
 )
 select word, list(token order by pos) as ids from step where not live group by word
 """
-DECODE = "select text, string_agg(piece, '' order by pos) as decoded from ids join vocabulary using (id) group by text"
+DECODE = "select piece from ids join vocabulary using (id) order by pos"
 
 
 def rare_characters() -> frozenset[str]:
@@ -112,7 +112,7 @@ class Tokenizer:
         self.ranks, self.words, self.rare = ranks, {}, rare_characters()
         self.split, self.split_plain = regex.compile(PATTERN).findall, re.compile(PLAIN_PATTERN).findall
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]})
+        vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": pa.array(ranks, pa.binary())})
         for name, rows in (("merges", merges), ("vocabulary", vocabulary)):
             self.db.register("rows", rows)
             self.db.execute(f"create table {name} as select * from rows")
@@ -151,13 +151,15 @@ class Tokenizer:
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         """The bytes that the ids of each text stand for."""
-        sizes = np.array([len(t) // 4 for t in texts])
         ids = np.frombuffer(b"".join(texts), np.int32)
-        self.db.register("ids", pa.table({"text": np.repeat(np.arange(len(texts)), sizes), "pos": np.arange(len(ids)), "id": ids}))
-        found = self.db.sql(DECODE).to_arrow_table()
+        self.db.register("ids", pa.table({"pos": np.arange(len(ids), dtype=np.int32), "id": ids}))
+        pieces = self.db.sql(DECODE).to_arrow_table()["piece"].cast(pa.large_binary()).combine_chunks()
         self.db.unregister("ids")
-        decoded = dict(zip(found["text"].to_pylist(), found["decoded"].to_pylist(), strict=True))
-        return [decoded.get(k, "").encode("latin-1") for k in range(len(texts))]
+        # The pieces lie one after another, so a text's bytes are those from its first piece to its last.
+        ends = np.cumsum([0, *(len(t) // 4 for t in texts)])
+        starts = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset :][ends] if len(ids) else np.zeros_like(ends)
+        joined = memoryview(pieces.buffers()[2] or b"")
+        return [bytes(joined[first:last]) for first, last in pairwise(starts.tolist())]
 
 
 _TOKENIZERS: dict[str, Tokenizer] = {}
