@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from sample_files import topic_file, trec_file
 
 from ferret.functions.text import Analyzer
@@ -72,3 +73,13 @@ def test_ranks_and_ties(fixture_index):
     rows = S.search(idx, terms, S.bm25(), 2, "quantized").orderBy("rank").collect()
     assert [r["doc_name"] for r in rows] == ["D3", "D1"]
     assert [r["rank"] for r in rows] == [1, 2]
+
+
+def test_only_hits_are_scored_by_further_models(fixture_index):
+    idx, terms = fixture_index
+    # D4 is a candidate with the length 9 that BM25 ranks last.
+    long_fails = S.custom("dl", lambda s: F.when(s.dl > 8, F.raise_error(F.lit("not a hit")).cast("double")).otherwise(s.dl))
+    rows = S.top_k_columns(idx, terms, {"length": long_fails, "bm25": S.bm25()}, "bm25", 3, "exact", "place").collect()
+    want = {r["record_no"]: (r["rank"], r["score"]) for r in S.top_k(S.score_candidates(idx, terms, S.bm25()), 3).collect()}
+    assert len(want) == 3 and {r["record_no"]: (r["place"], r["bm25"]) for r in rows} == want
+    assert [r["length"] for r in sorted(rows, key=lambda r: r["place"])] == [4.0, 3.0, 2.0]
