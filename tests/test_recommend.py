@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ferret.context import session_settings
 from ferret.operators import rating_changes as RC
 from ferret.operators import recommend as R
 
@@ -66,6 +69,22 @@ def test_trying_neighbours_in_ranges_misses_none(spark, monkeypatch, predict, la
         assert got[key][1] == used and got[key][0] == (prediction if prediction is None else pytest.approx(prediction, abs=1e-9))
 
 
+def test_common_ratings_travel_as_lists(spark, monkeypatch):
+    monkeypatch.setattr(R, "RATINGS_PER_LIST", 2)
+    rated = [(i, k, float(i - k)) for i in range(1, 9) for k in range(10) if k % i < 2]
+    rows = spark.createDataFrame(rated, "id long, key long, c double")
+    pairs = [(a, b) for a in range(1, 9) for b in range(a + 1, 9)]
+    want = sorted((a, b, k, ca, cb) for a, k, ca in rated for b, other, cb in rated if a < b and k == other)
+    with session_settings(spark, R.LARGE_JOINS):
+        lists = R._rating_lists(rows, rows.groupBy("id").agg(F.count("*").alias("n")))
+        common = R._common_ratings(rows, lists, spark.createDataFrame(pairs + pairs[:3], "a long, b long"))
+        plan = R._cosines(common)._jdf.queryExecution().executedPlan().toString()
+        assert sorted(tuple(r) for r in common.select("a", "b", "key", "ca", "cb").collect()) == want
+    # Neither the ratings of a pair nor its sums are shuffled by more than one id.
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert "Broadcast" not in plan and not any(re.search(r"\bb#\d+L?, key#|\ba#\d+L?, b#", s) for s in shuffles)
+
+
 def test_recommend_lists_unrated_items(ratings, spark):
     users = spark.createDataFrame([(1,), (9,)], "user_id long")
     rows = R.recommend(ratings, users, None, "user").orderBy("position").collect()
